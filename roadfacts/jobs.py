@@ -427,7 +427,7 @@ def reconcile_load_counts(spark: SparkSession, folder: str, tolerance: int = 2)
     return loads.reconcile(wh, feed, tolerance)
 
 
-def replay_deliveries_after_stop(spark: SparkSession, folder: str, batch: int = 8) -> DataFrame:
+def replay_deliveries_after_stop(spark: SparkSession, folder: str, batch: int = 32) -> DataFrame:
     """Apply deliveries in order, stop half-way, apply one batch unlogged, then resume.
 
     The resumed run re-applies the unlogged batch; the tables end as one
@@ -543,3 +543,100 @@ def stream_latest_accident_state(spark: SparkSession, folder: str) -> DataFrame:
         "Accident_Index", "Accident_Severity_Code", "Date_Of_Accident", "Time_Of_Accident",
         "Local_Authority_District_Code", "delivered_at",
     )
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the source tables registered under their names) for
+# the jobs above whose whole result SQL can state.
+
+JOIN_ACCIDENT_VEHICLES_SQL = """
+SELECT a.Accident_Index, a.Date_Of_Accident, a.Local_Authority_District_Code, v.Vehicle_Reference_Code,
+       v.Vehicle_Manoeuvre_Code
+FROM accidents a JOIN vehicles v ON a.Accident_Index = v.Accident_Index
+"""
+
+JOIN_VEHICLE_CASUALTIES_SQL = """
+SELECT a.Accident_Index, v.Vehicle_Reference_Code, c.Vehicle_Reference, c.Casualty_Reference, c.Casualty_Severity_Code
+FROM accidents a JOIN vehicles v ON a.Accident_Index = v.Accident_Index
+JOIN casualties c ON c.Accident_Index = a.Accident_Index
+ AND (CASE WHEN regexp_matches(c.Vehicle_Reference, '^ *[-+]?[0-9]+ *$')
+           THEN TRY_CAST(trim(c.Vehicle_Reference) AS SMALLINT) END) = v.Vehicle_Reference_Code
+"""
+
+JOIN_ACCIDENT_CASUALTIES_SQL = """
+SELECT a.Accident_Index, a.Local_Authority_District_Code, a.Date_Of_Accident, c.Vehicle_Reference,
+       c.Casualty_Reference, c.Casualty_Severity_Code
+FROM accidents a JOIN casualties c ON a.Accident_Index = c.Accident_Index
+"""
+
+DECODE_CODE_COLUMN_SQL = """
+SELECT a.Accident_Index, a.Local_Authority_District_Code, d.Type AS Local_Authority_District_Type
+FROM accidents a LEFT JOIN (SELECT Type_Code, Type FROM code_lists
+  WHERE file_name = 'Local_Authority_District_Code.csv') d ON a.Local_Authority_District_Code = d.Type_Code
+"""
+
+DECODE_TEXT_CODE_SQL = """
+SELECT a.Accident_Index, a.Accident_Severity_Code, s.Type AS Accident_Severity_Type
+FROM accidents a LEFT JOIN (SELECT Type_Code, Type FROM code_lists WHERE file_name = 'Accident_Severity_Code.csv') s
+  ON (CASE WHEN regexp_matches(a.Accident_Severity_Code, '^ *[-+]?[0-9]+ *$')
+           THEN TRY_CAST(trim(a.Accident_Severity_Code) AS INTEGER) END) = s.Type_Code
+"""
+
+CASUALTY_KEY_SQL = """
+SELECT a.Accident_Index, c.Vehicle_Reference, c.Casualty_Reference,
+       a.Accident_Index || ':' || c.Vehicle_Reference || ':' || c.Casualty_Reference AS CasualtyID,
+       CASE WHEN substring(a.Date_Of_Accident, 7, 4) = '2014'
+            THEN a.Accident_Index || ':' || c.Vehicle_Reference || ':' || c.Casualty_Reference END AS CasualtyID_focus
+FROM accidents a JOIN casualties c ON a.Accident_Index = c.Accident_Index
+"""
+
+EVENT_TIME_PARTS_SQL = """
+SELECT Accident_Index, Date_Of_Accident, Time_Of_Accident,
+       CASE WHEN regexp_matches(Date_Of_Accident, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+             AND regexp_matches(Time_Of_Accident, '^([01][0-9]|2[0-3]):[0-5][0-9]$')
+            THEN TRY_STRPTIME(Date_Of_Accident || ' ' || Time_Of_Accident, '%d/%m/%Y %H:%M') END AS Accident_Timestamp,
+       substring(Date_Of_Accident, 7, 4) AS Year, substring(Time_Of_Accident, 1, 2) AS AccidentHour
+FROM accidents
+"""
+
+PEAK_FLAG_SQL = """
+SELECT Accident_Index, Day_of_Week_Code, Time_Of_Accident,
+       CASE WHEN Day_of_Week_Code BETWEEN 2 AND 6 THEN 1 END AS WeekDay,
+       CASE WHEN Day_of_Week_Code BETWEEN 2 AND 6
+             AND (CASE WHEN regexp_matches(substring(Time_Of_Accident, 1, 2), '^ *[-+]?[0-9]+ *$')
+                       THEN TRY_CAST(trim(substring(Time_Of_Accident, 1, 2)) AS INTEGER) END) IN (7, 8, 9, 16, 17, 18)
+            THEN 1 END AS AccidentPeakTimeFlag
+FROM accidents
+"""
+
+INGEST_STAMP_SQL = """
+SELECT Accident_Index, '2015' AS IngestYear, '07' AS IngestMonth, '01' AS IngestDay FROM accidents
+"""
+
+READ_CODE_LIST_SQL = """
+SELECT Type_Code, Type FROM code_lists WHERE file_name = 'Casualty_Severity_Code.csv'
+"""
+
+READ_PARAMETERS_SQL = """
+SELECT trim(Field) AS Field, coalesce(trim(FieldValue), '') AS FieldValue FROM run_parameters WHERE Field IS NOT NULL
+"""
+
+ROW_COUNTS_SQL = """
+SELECT 'accidents' AS table_name, count(*) AS rows FROM accidents
+UNION ALL SELECT 'vehicles', count(*) FROM vehicles
+UNION ALL SELECT 'casualties', count(*) FROM casualties
+UNION ALL SELECT 'feed_lines', count(*) FROM feed_lines
+UNION ALL SELECT 'code_lists', count(*) FROM code_lists
+UNION ALL SELECT 'run_parameters', count(*) FROM run_parameters
+"""
+
+LOAD_CORE_FULL_REFRESH_SQL = """
+SELECT 'accidents' AS entity, count(*) AS rows, '2015' AS IngestYear, '07' AS IngestMonth, '01' AS IngestDay FROM accidents
+UNION ALL SELECT 'vehicles', count(*), '2015', '07', '01' FROM vehicles
+UNION ALL SELECT 'casualties', count(*), '2015', '07', '01' FROM casualties
+"""
+
+LOAD_CODE_LIST_FOLDER_SQL = """
+SELECT lower(substring(file_name, 1, length(file_name) - 4)) AS table_name, count(*) AS rows
+FROM code_lists WHERE lower(file_name) LIKE '%.csv' GROUP BY file_name
+"""

@@ -335,3 +335,118 @@ def late_records(feed: DataFrame, on_time_days: int = 10) -> DataFrame:
         F.count_if(d < 0).alias("future"),
         F.max(d).cast("int").alias("max_delay_days"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the checks, over the source tables by name.
+
+_VEHICLE_NUMBER_SQL = (
+    "CASE WHEN regexp_matches(c.Vehicle_Reference, '^ *[-+]?[0-9]+ *$') "
+    "THEN TRY_CAST(trim(c.Vehicle_Reference) AS SMALLINT) END"
+)
+
+ORPHAN_RECORDS_SQL = f"""
+WITH a AS (SELECT DISTINCT Accident_Index FROM accidents),
+v AS (SELECT DISTINCT Accident_Index FROM vehicles),
+vn AS (SELECT DISTINCT Accident_Index, Vehicle_Reference_Code FROM vehicles),
+cs AS (SELECT DISTINCT Accident_Index FROM casualties)
+SELECT 'vehicle_without_accident' AS kind, count(*) AS rows, count(DISTINCT Accident_Index) AS keys
+  FROM vehicles WHERE Accident_Index NOT IN (SELECT Accident_Index FROM a)
+UNION ALL SELECT 'casualty_without_accident', count(*), count(DISTINCT Accident_Index)
+  FROM casualties WHERE Accident_Index NOT IN (SELECT Accident_Index FROM a)
+UNION ALL SELECT 'casualty_without_vehicle', count(*), count(DISTINCT c.Accident_Index)
+  FROM casualties c WHERE c.Accident_Index IN (SELECT Accident_Index FROM a)
+  AND NOT EXISTS (SELECT 1 FROM vn WHERE vn.Accident_Index = c.Accident_Index
+                  AND vn.Vehicle_Reference_Code = {_VEHICLE_NUMBER_SQL})
+UNION ALL SELECT 'accident_without_vehicle', count(*), count(DISTINCT Accident_Index)
+  FROM accidents WHERE Accident_Index NOT IN (SELECT Accident_Index FROM v)
+UNION ALL SELECT 'accident_without_casualty', count(*), count(DISTINCT Accident_Index)
+  FROM accidents WHERE Accident_Index NOT IN (SELECT Accident_Index FROM cs)
+"""
+
+
+def _duplicates_sql(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) GROUP BY {key} HAVING count(*) >= 2))
+    AS conflicting_keys"""
+
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    [
+        _duplicates_sql("accidents", "Accident_Index"),
+        _duplicates_sql("vehicles", "Accident_Index, Vehicle_Reference_Code"),
+        _duplicates_sql("casualties", "Accident_Index, Vehicle_Reference, Casualty_Reference"),
+    ]
+)
+
+COUNT_MISMATCH_SQL = """
+WITH s AS (SELECT DISTINCT Accident_Index, Number_of_Vehicles, Number_of_Casualties FROM accidents),
+v AS (SELECT Accident_Index, count(DISTINCT Vehicle_Reference_Code) AS n FROM vehicles GROUP BY Accident_Index),
+c AS (SELECT Accident_Index, count(*) AS n FROM (SELECT DISTINCT Accident_Index, Vehicle_Reference, Casualty_Reference
+      FROM casualties WHERE Vehicle_Reference IS NOT NULL AND Casualty_Reference IS NOT NULL) GROUP BY Accident_Index)
+SELECT s.Accident_Index, s.Number_of_Vehicles, coalesce(v.n, 0) AS vehicles_found, s.Number_of_Casualties,
+       coalesce(c.n, 0) AS casualties_found
+FROM s LEFT JOIN v ON s.Accident_Index = v.Accident_Index LEFT JOIN c ON s.Accident_Index = c.Accident_Index
+WHERE s.Number_of_Vehicles IS NULL OR s.Number_of_Casualties IS NULL
+   OR s.Number_of_Vehicles <> coalesce(v.n, 0) OR s.Number_of_Casualties <> coalesce(c.n, 0)
+"""
+
+SEVERITY_MISMATCH_SQL = """
+WITH s AS (SELECT DISTINCT Accident_Index,
+             CASE WHEN regexp_matches(Accident_Severity_Code, '^ *[-+]?[0-9]+ *$')
+                  THEN TRY_CAST(trim(Accident_Severity_Code) AS INTEGER) END AS accident_severity FROM accidents),
+w AS (SELECT Accident_Index, min(Casualty_Severity_Code) AS worst_casualty_severity FROM casualties
+      WHERE Casualty_Severity_Code IN (1, 2, 3) GROUP BY Accident_Index)
+SELECT s.Accident_Index, s.accident_severity, w.worst_casualty_severity
+FROM s JOIN w ON s.Accident_Index = w.Accident_Index
+WHERE s.accident_severity IS NULL OR s.accident_severity <> w.worst_casualty_severity
+"""
+
+INVALID_DATE_TIME_SQL = """
+WITH r AS (
+  SELECT Date_Of_Accident AS d, Time_Of_Accident AS t, Day_of_Week_Code AS w, substring(Date_Of_Accident, 7, 4) AS year,
+         CASE WHEN regexp_matches(Date_Of_Accident, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+              THEN TRY_STRPTIME(Date_Of_Accident, '%d/%m/%Y') END AS pd
+  FROM accidents),
+k AS (
+  SELECT 'date_null' AS kind, year FROM r WHERE d IS NULL
+  UNION ALL SELECT 'date_invalid', year FROM r WHERE d IS NOT NULL AND pd IS NULL
+  UNION ALL SELECT 'time_null', year FROM r WHERE t IS NULL
+  UNION ALL SELECT 'time_invalid', year FROM r WHERE t IS NOT NULL AND NOT regexp_matches(t, '^([01][0-9]|2[0-3]):[0-5][0-9]$')
+  UNION ALL SELECT 'weekday_null', year FROM r WHERE w IS NULL
+  UNION ALL SELECT 'weekday_mismatch', year FROM r WHERE pd IS NOT NULL AND w IS NOT NULL AND dayofweek(pd) + 1 <> w)
+SELECT kind, year, count(*) AS rows FROM k GROUP BY kind, year
+"""
+
+CODE_LIST_FINDINGS_SQL = """
+SELECT DISTINCT 'not_csv' AS finding, file_name, CAST(NULL AS SMALLINT) AS Type_Code FROM code_lists
+  WHERE NOT lower(file_name) LIKE '%.csv'
+UNION ALL SELECT DISTINCT 'null_code', file_name, CAST(NULL AS SMALLINT) FROM code_lists WHERE Type_Code IS NULL
+UNION ALL SELECT DISTINCT 'repeated_record', file_name, Type_Code FROM
+  (SELECT file_name, Type_Code, Type FROM code_lists GROUP BY ALL HAVING count(*) >= 2)
+UNION ALL SELECT 'conflicting_label', file_name, Type_Code FROM code_lists GROUP BY file_name, Type_Code
+  HAVING count(DISTINCT coalesce(Type, chr(0))) >= 2
+UNION ALL SELECT DISTINCT 'shared_label', c.file_name, c.Type_Code FROM code_lists c
+  WHERE c.Type_Code IS NOT NULL AND c.Type IS NOT NULL AND EXISTS (
+    SELECT 1 FROM code_lists o WHERE o.file_name = c.file_name AND o.Type = c.Type
+      AND o.Type_Code IS NOT NULL AND o.Type_Code <> c.Type_Code)
+"""
+
+KEY_COLLISIONS_SQL = """
+SELECT Accident_Index || Vehicle_Reference || Casualty_Reference AS plain_key,
+       count(DISTINCT Accident_Index || ':' || Vehicle_Reference || ':' || Casualty_Reference) AS separated_keys
+FROM casualties
+WHERE Accident_Index IS NOT NULL AND Vehicle_Reference IS NOT NULL AND Casualty_Reference IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT Accident_Index || ':' || Vehicle_Reference || ':' || Casualty_Reference) >= 2
+"""
+
+HOT_KEYS_SQL = """
+SELECT 'vehicles' AS table_name, Accident_Index, count(*) AS rows,
+       count(*)::DOUBLE / (SELECT count(*) FROM vehicles) AS fraction
+FROM vehicles GROUP BY Accident_Index HAVING count(*) > 0.001 * (SELECT count(*) FROM vehicles)
+UNION ALL
+SELECT 'casualties', Accident_Index, count(*), count(*)::DOUBLE / (SELECT count(*) FROM casualties)
+FROM casualties GROUP BY Accident_Index HAVING count(*) > 0.001 * (SELECT count(*) FROM casualties)
+"""
