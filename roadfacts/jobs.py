@@ -186,7 +186,7 @@ def accidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents by district label, overall and per year; also written as one CSV file."""
     a, lists = _inputs(spark, folder, "accidents", "code_lists")
     report = reports.accidents_by_area(a, lists)
-    sinks.write_single_csv(report, sinks.report_folder(spark, "accidents_by_area"), sinks.ACCIDENTS_BY_AREA_ORDER)
+    sinks.write_single_csv(report, sinks.report_folder(spark, "accidents_by_area"), sinks.accidents_by_area_order())
     return report
 
 
@@ -194,7 +194,7 @@ def accidents_by_area_csv_report(spark: SparkSession, folder: str) -> DataFrame:
     """Write accidents by area as one CSV file with a header, then read it back."""
     a, lists = _inputs(spark, folder, "accidents", "code_lists")
     path = sinks.report_folder(spark, "accidents_by_area")
-    sinks.write_single_csv(reports.accidents_by_area(a, lists), path, sinks.ACCIDENTS_BY_AREA_ORDER)
+    sinks.write_single_csv(reports.accidents_by_area(a, lists), path, sinks.accidents_by_area_order())
     return sinks.read_report_lines(spark, path, ["LocalAuthority STRING", "Accidents BIGINT", "Fatal_Accidents BIGINT"])
 
 
@@ -477,7 +477,7 @@ def end_to_end_refresh_and_reports(spark: SparkSession, folder: str, run_date: d
     sa, sv, sc = wh.table("accidents"), wh.table("vehicles"), wh.table("casualties")
     curated = wh.overwrite(curate.curated_fact(sa, sv, sc, lists), "curated_fact", run_date)
     outputs = {
-        "accidents_by_area": (reports.accidents_by_area(sa, lists), sinks.ACCIDENTS_BY_AREA_ORDER),
+        "accidents_by_area": (reports.accidents_by_area(sa, lists), sinks.accidents_by_area_order()),
         "peak_casualties_by_severity": (reports.peak_casualties_by_severity(curated), ["Casualty_Severity_Type"]),
         "peak_casualties_by_road_class": (reports.peak_casualties_by_road_class(curated), ["First_Road_Class_Type"]),
         "fatalities_by_area": (reports.fatalities_by_area(sa, sc, lists), ["Type"]),

@@ -28,40 +28,82 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def code_list(code_lists: DataFrame, file_name: str) -> DataFrame:
-    """Rows of one code-list file as ``(Type_Code, Type)``, exactly as given."""
+class CodeLists:
+    """The code-list table, size-checked once so every list from it can be broadcast.
+
+    Lists that come from a table of at most ``max_rows`` rows are broadcast
+    without checking each one again; a larger table is joined by shuffle.
+    """
+
+    def __init__(self, table: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+        self.table = table
+        self.small = table.limit(max_rows + 1).count() <= max_rows
+
+    def get(self, file_name: str) -> DataFrame:
+        return _one_list(self.table, file_name)
+
+
+def _one_list(code_lists: DataFrame, file_name: str) -> DataFrame:
     return code_lists.where(F.col("file_name") == F.lit(file_name)).select(
         F.col("Type_Code").cast("smallint").alias("Type_Code"), F.col("Type")
     )
 
 
+def code_list(code_lists: DataFrame | CodeLists, file_name: str) -> DataFrame:
+    """Rows of one code-list file as ``(Type_Code, Type)``, exactly as given."""
+    if isinstance(code_lists, CodeLists):
+        return code_lists.get(file_name)
+    return _one_list(code_lists, file_name)
+
+
 def decode(
     facts: DataFrame,
     code: ColumnOrName,
     codes: DataFrame,
     label: str,
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left-join a code list to ``facts`` on ``code`` and add its label as ``label``.
 
     ``code`` may be a column name or an expression over ``facts`` (for example a
     text code read as a number). List rows with a NULL code never match.
+    ``broadcast`` is True for a list whose size is already checked, False to
+    leave the join to the planner, and None to check the list's size here.
     """
     alias = f"__code_{label}"
     lookup = codes.select(F.col("Type_Code").alias(alias), F.col("Type").alias(label)).where(
         F.col(alias).isNotNull()
     )
-    lookup = bounded_broadcast(lookup, max_broadcast_rows)
+    if broadcast is None:
+        lookup = bounded_broadcast(lookup)
+    elif broadcast:
+        lookup = F.broadcast(lookup)
     key = f"__key_{label}"
     keyed = facts.withColumn(key, col(code))
     return keyed.join(lookup, keyed[key] == lookup[alias], "left").drop(key, alias)
 
 
 def decode_text_code(
-    facts: DataFrame, code: ColumnOrName, codes: DataFrame, label: str
+    facts: DataFrame, code: ColumnOrName, codes: DataFrame, label: str, broadcast: bool | None = None
 ) -> DataFrame:
     """Decode a text code against a numeric list: ``' 3'`` and ``'03'`` match 3."""
-    return decode(facts, code_number(code, "smallint"), codes, label)
+    return decode(facts, code_number(code, "smallint"), codes, label, broadcast)
+
+
+def decode_with(
+    facts: DataFrame,
+    code: ColumnOrName,
+    lists: DataFrame | CodeLists,
+    file_name: str,
+    label: str,
+    text_code: bool = False,
+) -> DataFrame:
+    """Decode ``code`` with the list ``file_name`` of a code-list table."""
+    broadcast = lists.small if isinstance(lists, CodeLists) else None
+    codes = code_list(lists, file_name)
+    if text_code:
+        return decode_text_code(facts, code, codes, label, broadcast)
+    return decode(facts, code, codes, label, broadcast)
 
 
 def headerless_code_list(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -106,7 +148,3 @@ def require_single_labels(codes: DataFrame) -> DataFrame:
         found = ", ".join(str(r["Type_Code"]) for r in sample)
         raise ConflictingLabels(f"codes with conflicting labels: {found}")
     return codes
-
-
-def label_of(label: str) -> Column:
-    return F.col(label)

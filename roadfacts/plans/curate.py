@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
 from roadfacts.operators import joins
-from roadfacts.operators.lookups import code_list, decode
+from roadfacts.operators.lookups import CodeLists, decode_with
 
 # Code-list files the curated fact decodes, by the label column they feed.
 CURATED_LISTS = {
@@ -50,7 +50,7 @@ def curated_fact(
     accidents: DataFrame,
     vehicles: DataFrame,
     casualties: DataFrame,
-    code_lists: DataFrame,
+    code_lists: DataFrame | CodeLists,
     sep: str = ":",
     focus_year: str = "2014",
     partitions: int | None = None,
@@ -89,8 +89,9 @@ def curated_fact(
         partitions,
     )
     rows = joins.vehicle_casualties(joins.accident_vehicles(a, v), c)
+    lists = code_lists if isinstance(code_lists, CodeLists) else CodeLists(code_lists)
     for label, (code, file_name) in CURATED_LISTS.items():
-        rows = decode(rows, code, code_list(code_lists, file_name), label)
+        rows = decode_with(rows, code, lists, file_name, label)
 
     key = C.casualty_key("Accident_Index", "Vehicle_Reference", "Casualty_Reference", sep)
     year = C.year_text("Date_Of_Accident")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
 from roadfacts.operators import joins
-from roadfacts.operators.lookups import code_list, decode, decode_text_code
+from roadfacts.operators.lookups import CodeLists, decode_with
 from roadfacts.operators.measures import REPORT_YEARS, distinct_counts, rename_groups, year_measures
 
 DISTRICT_LIST = "Local_Authority_District_Code.csv"
@@ -26,12 +26,15 @@ CASUALTY_SEVERITY_LIST = "Casualty_Severity_Code.csv"
 FATAL_LABEL = "Fatal"
 
 
-def _labelled_accidents(accidents: DataFrame, code_lists: DataFrame) -> DataFrame:
+def _checked(code_lists: DataFrame | CodeLists) -> CodeLists:
+    return code_lists if isinstance(code_lists, CodeLists) else CodeLists(code_lists)
+
+
+def _labelled_accidents(accidents: DataFrame, code_lists: DataFrame | CodeLists) -> DataFrame:
+    lists = _checked(code_lists)
     a = accidents.select("Accident_Index", "Local_Authority_District_Code", "Accident_Severity_Code", "Date_Of_Accident")
-    a = decode(a, "Local_Authority_District_Code", code_list(code_lists, DISTRICT_LIST), "LocalAuthority")
-    return decode_text_code(
-        a, "Accident_Severity_Code", code_list(code_lists, ACCIDENT_SEVERITY_LIST), "__severity"
-    )
+    a = decode_with(a, "Local_Authority_District_Code", lists, DISTRICT_LIST, "LocalAuthority")
+    return decode_with(a, "Accident_Severity_Code", lists, ACCIDENT_SEVERITY_LIST, "__severity", text_code=True)
 
 
 def accidents_by_area(
@@ -93,7 +96,7 @@ def _fatal_casualty_rows(
     a = accidents.select("Accident_Index", "Date_Of_Accident", *extra)
     c = casualties.select("Accident_Index", "Vehicle_Reference", "Casualty_Reference", "Casualty_Severity_Code")
     rows = joins.accident_casualties(a, c)
-    rows = decode(rows, "Casualty_Severity_Code", code_list(code_lists, CASUALTY_SEVERITY_LIST), "__severity")
+    rows = decode_with(rows, "Casualty_Severity_Code", _checked(code_lists), CASUALTY_SEVERITY_LIST, "__severity")
     return rows.withColumn(
         "__key", C.casualty_key("Accident_Index", "Vehicle_Reference", "Casualty_Reference", sep)
     )
@@ -112,8 +115,9 @@ def fatalities_by_area(
     Casualties join accidents directly, so casualties whose vehicle has no row
     still count. A district with casualties but no deaths shows 0.
     """
+    code_lists = _checked(code_lists)
     rows = _fatal_casualty_rows(accidents, casualties, code_lists, sep, ["Local_Authority_District_Code"])
-    rows = decode(rows, "Local_Authority_District_Code", code_list(code_lists, DISTRICT_LIST), "Type")
+    rows = decode_with(rows, "Local_Authority_District_Code", code_lists, DISTRICT_LIST, "Type")
     fatal = C.label_is("__severity", fatal_label)
     out = distinct_counts(
         rows,
@@ -137,8 +141,9 @@ def approx_fatalities_by_area(
     fatal_label: str = FATAL_LABEL,
 ) -> DataFrame:
     """Approximate people killed per district label, overall and in the focus year."""
+    code_lists = _checked(code_lists)
     rows = _fatal_casualty_rows(accidents, casualties, code_lists, sep, ["Local_Authority_District_Code"])
-    rows = decode(rows, "Local_Authority_District_Code", code_list(code_lists, DISTRICT_LIST), "Type")
+    rows = decode_with(rows, "Local_Authority_District_Code", code_lists, DISTRICT_LIST, "Type")
     fatal = C.label_is("__severity", fatal_label)
     focus = fatal & (C.year_text("Date_Of_Accident") == F.lit(focus_year))
     return rows.groupBy("Type").agg(

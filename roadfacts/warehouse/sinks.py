@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from roadfacts.warehouse.tables import shared_folder
 
-# Report order of accidents by area: fatal accidents descending, then label, NULL last.
-ACCIDENTS_BY_AREA_ORDER = [F.desc("Fatal_Accidents"), F.asc_nulls_last("LocalAuthority")]
+def accidents_by_area_order() -> list[Column]:
+    """Report order of accidents by area: fatal accidents descending, then label, NULL last."""
+    return [F.desc("Fatal_Accidents"), F.asc_nulls_last("LocalAuthority")]
 
 
 def report_folder(spark: SparkSession, name: str) -> str:
