@@ -217,7 +217,10 @@ def reconcile(wh: Warehouse, feed: DataFrame, tolerance: int = 2) -> DataFrame:
         files = lines.groupBy(feedmod.file_day(F.col("file_name")).alias("ingest_day")).agg(
             F.count(F.lit(1)).alias("file_lines"), F.count_if(is_record).alias("file_rows")
         )
-        stored = wh.day_counts(entity).withColumnRenamed("rows", "table_rows")
+        if wh.exists(entity):
+            stored = wh.day_counts(entity).withColumnRenamed("rows", "table_rows")
+        else:
+            stored = wh.spark.createDataFrame([], "ingest_day date, table_rows bigint")
         rows = files.join(stored, "ingest_day", "left").withColumn(
             "table_rows", F.coalesce("table_rows", F.lit(0)).cast("bigint")
         )
