@@ -640,3 +640,17 @@ LOAD_CODE_LIST_FOLDER_SQL = """
 SELECT lower(substring(file_name, 1, length(file_name) - 4)) AS table_name, count(*) AS rows
 FROM code_lists WHERE lower(file_name) LIKE '%.csv' GROUP BY file_name
 """
+
+
+def incremental_curate_changed_accidents(
+    spark: SparkSession, folder: str, day: dt.date = dt.date(2015, 7, 10)
+) -> DataFrame:
+    """Curate the extract once, then apply one delivery day re-curating only its accidents."""
+    from roadfacts.plans import incremental
+
+    a, v, c, feed, lists = _inputs(spark, folder, "accidents", "vehicles", "casualties", "feed_lines", "code_lists")
+    wh = Warehouse.fresh(spark)
+    shared_folder(spark)
+    extracts = {"accidents": a, "vehicles": v, "casualties": c}
+    incremental.build(wh, extracts, lists)
+    return incremental.apply_day(wh, extracts, feed, lists, day).select(*curate.CURATED_COLUMNS)

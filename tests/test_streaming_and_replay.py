@@ -65,3 +65,22 @@ def test_upsert_is_idempotent_and_takes_latest(spark, sf_small):
     assert feed_rows.count() == feed_rows.select("Accident_Index").distinct().count()
     delivered = feedmod.read_entity_records(jobs.table(spark, sf_small, "feed_lines"), "accidents")
     assert feed_rows.count() == delivered.where(F.col("Accident_Index").isNotNull()).select("Accident_Index").distinct().count()
+
+
+def test_incremental_curation_equals_full_rebuild(spark, sf_small):
+    import datetime as dt
+
+    from roadfacts.plans import curate, incremental
+
+    day = dt.date(2015, 7, 10)
+    got = _bag(jobs.incremental_curate_changed_accidents(spark, sf_small, day))
+    a, v, c, feed, lists = (jobs.table(spark, sf_small, n) for n in
+                            ["accidents", "vehicles", "casualties", "feed_lines", "code_lists"])
+    day_feed = feed.where(feedmod.file_day_text(F.col("file_name")) == "20150710")
+    parts = {}
+    for name, extract in [("accidents", a), ("vehicles", v), ("casualties", c)]:
+        cols = extract.columns
+        parts[name] = extract.unionByName(feedmod.day_records(day_feed, name).select(*cols))
+    want = _bag(curate.curated_fact(parts["accidents"], parts["vehicles"], parts["casualties"], lists))
+    assert got == want
+    assert incremental.BUCKETS > 1
