@@ -19,44 +19,58 @@ from roadfacts.sources.schemas import ENTITY_KEYS, ENTITY_SCHEMAS
 INDEX = "Accident_Index"
 
 
-def _keys(df: DataFrame, *cols) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def _kind(name: str, rows: DataFrame) -> DataFrame:
-    return rows.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(INDEX)).alias("keys")
-    ).select(F.lit(name).alias("kind"), "rows", "keys")
+def _presence(*tables: tuple[DataFrame, list]) -> DataFrame:
+    """Union of key columns from several tables with one row-count column per table."""
+    out = None
+    n = len(tables)
+    for i, (df, keys) in enumerate(tables):
+        part = df.select(*keys, *[F.lit(1 if j == i else 0).alias(f"__t{j}") for j in range(n)])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def orphan_records(accidents: DataFrame, vehicles: DataFrame, casualties: DataFrame) -> DataFrame:
     """Rows that break the accident-vehicle-casualty links, counted per kind.
 
-    All five kinds appear, with 0 when none.
+    One aggregation per key level counts each table's rows per accident index
+    (and per index and vehicle number); every kind is then a conditional sum
+    over those counts. The per-index aggregates combine map-side, so the
+    placeholder index shrinks to one row before its shuffle, and the two
+    index-level results join without another exchange. All five kinds appear,
+    with 0 when none.
     """
-    acc_keys = _keys(accidents, INDEX)
-    veh_keys = _keys(vehicles, INDEX)
-    cas_keys = _keys(casualties, INDEX)
-    veh_numbers = _keys(vehicles, INDEX, "Vehicle_Reference_Code")
-    c = casualties.select(INDEX, C.code_number("Vehicle_Reference", "smallint").alias("__veh"))
-    c_with_accident = c.join(acc_keys, INDEX, "left_semi")
-    without_vehicle = c_with_accident.join(
-        veh_numbers,
-        (c_with_accident[INDEX] == veh_numbers[INDEX])
-        & (c_with_accident["__veh"] == veh_numbers["Vehicle_Reference_Code"]),
-        "left_anti",
+    per_index = _presence(
+        (accidents, [INDEX]), (vehicles, [INDEX]), (casualties, [INDEX])
+    ).groupBy(INDEX).agg(
+        F.sum("__t0").alias("a"), F.sum("__t1").alias("v"), F.sum("__t2").alias("c")
     )
-    parts = [
-        _kind("vehicle_without_accident", vehicles.select(INDEX).join(acc_keys, INDEX, "left_anti")),
-        _kind("casualty_without_accident", casualties.select(INDEX).join(acc_keys, INDEX, "left_anti")),
-        _kind("casualty_without_vehicle", without_vehicle),
-        _kind("accident_without_vehicle", accidents.select(INDEX).join(veh_keys, INDEX, "left_anti")),
-        _kind("accident_without_casualty", accidents.select(INDEX).join(cas_keys, INDEX, "left_anti")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    number = C.code_number("Vehicle_Reference", "smallint")
+    per_vehicle = _presence(
+        (vehicles, [INDEX, F.col("Vehicle_Reference_Code").alias("__num")]),
+        (casualties, [INDEX, number.alias("__num")]),
+    ).groupBy(INDEX, "__num").agg(F.sum("__t0").alias("v"), F.sum("__t1").alias("c"))
+    unmatched = (
+        per_vehicle.where((F.col("c") > 0) & (F.col("__num").isNull() | (F.col("v") == 0)))
+        .groupBy(INDEX)
+        .agg(F.sum("c").alias("cnv"))
+    )
+    rows = per_index.join(unmatched, INDEX, "left").fillna(0, ["cnv"])
+    a, v, c, cnv = F.col("a"), F.col("v"), F.col("c"), F.col("cnv")
+    kinds = {
+        "vehicle_without_accident": (v, a == 0),
+        "casualty_without_accident": (c, a == 0),
+        "casualty_without_vehicle": (cnv, a > 0),
+        "accident_without_vehicle": (a, v == 0),
+        "accident_without_casualty": (a, c == 0),
+    }
+    aggs = []
+    for name, (count, cond) in kinds.items():
+        hit = cond & (count > 0)
+        aggs.append(F.coalesce(F.sum(F.when(hit, count)), F.lit(0)).cast("bigint").alias(f"{name}__rows"))
+        aggs.append(F.count_if(hit).alias(f"{name}__keys"))
+    totals = rows.agg(*aggs)
+    stacked = ", ".join(f"'{k}', `{k}__rows`, `{k}__keys`" for k in kinds)
+    return totals.selectExpr(f"stack({len(kinds)}, {stacked}) AS (kind, rows, keys)")
 
 
 def duplicate_rows(df: DataFrame, name: str, key: list[str]) -> DataFrame:
