@@ -149,3 +149,24 @@ def test_fatal_label_is_trimmed(spark, golden):
     assert Counter(reports.fatalities_by_area(a, c, padded).collect()) == Counter(
         reports.fatalities_by_area(a, c, lists).collect()
     )
+
+
+def test_report_written_as_one_sorted_csv(spark, golden, tmp_path):
+    import csv
+    import glob
+
+    from roadfacts.warehouse import sinks
+
+    a, _, _, lists = golden
+    path = str(tmp_path / "accidents_by_area")
+    report = reports.accidents_by_area(a, lists)
+    sinks.write_single_csv(report, path, sinks.accidents_by_area_order())
+    sinks.write_single_csv(report, path, sinks.accidents_by_area_order())
+    files = glob.glob(f"{path}/part-*.csv")
+    assert len(files) == 1
+    with open(files[0], newline="") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == report.columns
+    assert [r[0] for r in lines[1:]] == ["Northby", "Southby", "", "Eastby", "Westby"]
+    back = sinks.read_report_lines(spark, path, ["LocalAuthority STRING", "Accidents BIGINT"]).collect()
+    assert [(r["line_number"], r["LocalAuthority"]) for r in back][:3] == [(2, "Northby"), (3, "Southby"), (4, None)]
