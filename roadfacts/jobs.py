@@ -427,7 +427,7 @@ def reconcile_load_counts(spark: SparkSession, folder: str, tolerance: int = 2)
     return loads.reconcile(wh, feed, tolerance)
 
 
-def replay_deliveries_after_stop(spark: SparkSession, folder: str, batch: int = 32) -> DataFrame:
+def replay_deliveries_after_stop(spark: SparkSession, folder: str, batch: int = 64) -> DataFrame:
     """Apply deliveries in order, stop half-way, apply one batch unlogged, then resume.
 
     The resumed run re-applies the unlogged batch; the tables end as one
