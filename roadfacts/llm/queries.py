@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfacts.llm import bpe_codec, near_duplicates, token_counts
+from roadfacts.llm import bpe_codec, near_duplicates, text_quality, token_counts, toxicity
 from roadfacts.llm.storage import table
 
 #: Documents with more tokens than this do not fit one training sequence.
@@ -37,3 +37,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = token_counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def scored_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality; a fifth of the ids is held out from learning."""
+    documents, fold = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    labels = table(spark, folder, "labels").where(fold != 0).select("doc_id", F.col("quality").alias("label"))
+    scored = text_quality.score(documents, text_quality.fit(documents, labels))
+    return scored.select("doc_id", (fold == 0).alias("held_out"), "score", "predicted")
+
+
+def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the ids is held out from learning."""
+    documents, fold = table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4
+    labels = table(spark, folder, "labels").where(fold != 2).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(documents, toxicity.fit(documents, labels))
+    return scored.select("doc_id", (fold == 2).alias("held_out"), "score", "predicted")
