@@ -7,12 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadfacts.llm import bpe_codec, near_duplicates, text_quality, token_counts, toxicity
+from roadfacts.llm import (
+    bpe_codec,
+    fingerprints,
+    near_duplicates,
+    text_quality,
+    token_counts,
+    toxicity,
+    url_blocking,
+)
 from roadfacts.llm.storage import table
 
 #: Documents with more tokens than this do not fit one training sequence.
 SEQUENCE_TOKENS = 1024
 
+PAGE_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable ``TOKENIZER_DIR`` names on every machine."""
@@ -53,3 +69,15 @@ def scored_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(fold != 2).select("doc_id", F.col("toxic").alias("label"))
     scored = toxicity.score(documents, toxicity.fit(documents, labels))
     return scored.select("doc_id", (fold == 2).alias("held_out"), "score", "predicted")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page, with blocks carried over to aliases."""
+    pages = table(spark, folder, "pages")
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_blocking.judge(pages, rules, url_blocking.declared_links(pages))
+
+
+def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and compare it with an edited form and with its neighbour."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
