@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,16 @@ from roadfacts.llm import (
     token_counts,
     toxicity,
     url_blocking,
+    vector_search,
+    warc,
 )
 from roadfacts.llm.storage import table
+from roadfacts.warehouse.tables import shared_folder
 
 #: Documents with more tokens than this do not fit one training sequence.
 SEQUENCE_TOKENS = 1024
+#: The time that archive records state.
+ARCHIVE_DATE = "2024-01-01T00:00:00Z"
 
 PAGE_RULES = [
     ("org", "/", "allow"),
@@ -81,3 +87,18 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprinted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and compare it with an edited form and with its neighbour."""
     return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives in the shared folder and read the archives back."""
+    archives = warc.write_archives(
+        table(spark, folder, "pages"), f"{shared_folder(spark)}/archives-{uuid.uuid4().hex}", ARCHIVE_DATE
+    )
+    return warc.read_archives(archives, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
