@@ -12,6 +12,7 @@ from roadfacts.llm import (
     bpe_codec,
     fingerprints,
     near_duplicates,
+    packing,
     text_quality,
     token_counts,
     toxicity,
@@ -102,3 +103,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document into padded training batches by its number of tokens."""
+    counts = token_counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(counts)

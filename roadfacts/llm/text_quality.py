@@ -139,21 +139,18 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     return QualityModel(weights, fitted_scale(judged["odds"], judged["label"], judged["n"]))
 
 
-def score(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Score whole texts: ``(id, score, predicted)`` per row; ``predicted`` is 1 from a score of 0.3 on.
+def score(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
+    """Add ``score`` and ``predicted``, which is 1 from a score of 0.3 on, to every row.
 
-    Null and empty texts have no feature and get the score of the intercept. Other columns are ignored.
+    Whole texts are scored. Null and empty texts have no feature and get the score of the intercept.
+    All columns are kept, but for any that already has one of the two names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                scores = pa.array(shared.value.scores(part.column("text")), pa.float64())
-                yield pa.record_batch([part.column("id"), scores], names=["id", "score"])
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = words.slices(pa.record_batch([texts], names=["text"]), "text")
+        found = [shared.value.scores(part.column("text")) for part in parts]
+        return pa.array(np.concatenate([np.zeros(0), *found]), pa.float64())
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, score double").select(
-        F.col("id").alias(id_column), "score", (F.col("score") >= DECISION).cast("int").alias("predicted")
-    )
+    scored = documents.withColumn("score", F.arrow_udf(scores, "double")(F.col(text_column).cast("string")))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
