@@ -4,23 +4,26 @@ A fingerprint is an invertible Bloom lookup table of paragraph digests. Each
 digest goes into one cell of each of three tables; a cell keeps how many it got
 and the exclusive or of the digests and of their checks. Subtracting two
 fingerprints cancels the common paragraphs. Peeling then takes out, again and
-again, the digests that stand alone in a cell. If digests remain, both texts are
-sketched with four times the cells and peeled again.
+again, the digests that stand alone in a cell. If digests remain, the texts are
+sketched larger: their digests are dealt to as many tables as hold them well, and
+a table that still fails is made anew with four times the cells.
 
 All of it is column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = 3
 #: Cells in each of the three tables of a fingerprint.
 CELLS = 8
-#: How often a sketch is enlarged; beyond that, digests are compared one by one.
-ENLARGED = 5
+#: So many digests share a lookup table when a fingerprint holds too many differences.
+GROUP_DIGESTS = 6
+#: Texts with more paragraphs in sum are compared digest by digest instead.
+SKETCHED_DIGESTS = 4096
 PEELING_ROUNDS = 24
 
 _CELL = T.StructType(
@@ -34,6 +37,11 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(lines, lambda p: F.xxhash64(p)))
 
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once: it is the element of an array that is mapped."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _check(digest: Column) -> Column:
     return F.xxhash64(digest, F.lit(TABLES)).bitwiseAND(F.lit(0xFFFFFFFF))
 
@@ -69,7 +77,7 @@ def _without(table: Column, items: Column) -> Column:
 def sketch(digests: Column, cells: int = CELLS) -> Column:
     """The lookup table of some digests: an array of ``(n, digests, checks)``."""
     empty = F.array_repeat(F.struct(F.lit(0), F.lit(0).cast("long"), F.lit(0).cast("long")).cast(_CELL), TABLES * cells)
-    return _without(empty, F.transform(digests, lambda d: _item(d, F.lit(-1), cells)))
+    return _bound(F.transform(digests, lambda d: _item(d, F.lit(-1), cells)), lambda items: _without(empty, items))
 
 
 def packed(table: Column) -> Column:
@@ -102,15 +110,14 @@ def differing(a: Column, b: Column, cells: int = CELLS) -> Column:
     def peel(state: Column) -> Column:
         alone = F.filter(state["table"], lambda c: (F.abs(c["n"]) == 1) & (_check(c["digests"]) == c["checks"]))
         items = F.array_distinct(F.transform(alone, lambda c: _item(c["digests"], c["n"], cells)))
-        # The array of one element binds its value, so that it is computed once.
-        return F.transform(
-            F.array(items),
+        return _bound(
+            items,
             lambda out: F.struct(
                 _without(state["table"], out).alias("table"),
                 F.concat(state["found"], F.transform(out, lambda x: x["digest"])).alias("found"),
                 (F.size(out) > 0).alias("going"),
             ),
-        )[0]
+        )
 
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEELING_ROUNDS)),
@@ -120,22 +127,35 @@ def differing(a: Column, b: Column, cells: int = CELLS) -> Column:
     )
 
 
+def _one_by_one(a: Column, b: Column) -> Column:
+    return F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
+
+
+def _apart(pair: Column) -> Column:
+    """In how many digests the sides ``a`` and ``b`` of a small group differ."""
+    sizes = (CELLS, 4 * CELLS)
+    peeled = [F.array_size(differing(sketch(pair["a"], n), sketch(pair["b"], n), n)) for n in sizes]
+    return F.coalesce(*peeled, _one_by_one(pair["a"], pair["b"]))
+
+
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Shared paragraphs of two texts over all their paragraphs, from 0 to 1.
 
     ``a`` and ``b`` are the digests, from which larger sketches are made when
     the given ones hold too many differences. Two texts without paragraphs are alike.
     """
-    found = [F.size(differing(sketch_a, sketch_b))]
-    for i in range(1, ENLARGED + 1):
-        cells = CELLS * 4**i
-        found.append(F.size(differing(sketch(a, cells), sketch(b, cells), cells)))
-    one_by_one = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-    apart = F.coalesce(*[F.when(n >= 0, n) for n in found], one_by_one)
     total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(
-        F.transform(F.array(apart), lambda d: (total - d).cast("double") / (total + d))[0]
+    groups = F.ceil(total / GROUP_DIGESTS)
+
+    def group(i: Column) -> Column:
+        a_part, b_part = (F.filter(side, lambda d: F.pmod(d, groups) == i) for side in (a, b))
+        return _bound(F.struct(a_part.alias("a"), b_part.alias("b")), _apart)
+
+    larger = F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), group), F.lit(0), lambda x, y: x + y)
+    apart = F.when(total > SKETCHED_DIGESTS, _one_by_one(a, b)).otherwise(
+        F.coalesce(F.array_size(differing(sketch_a, sketch_b)), larger)
     )
+    return F.when(total == 0, 1.0).otherwise(_bound(apart, lambda d: (total - d).cast("double") / (total + d)))
 
 
 def with_next(rows: DataFrame, id_column: str, value_column: str, next_column: str) -> DataFrame:
@@ -145,8 +165,6 @@ def with_next(rows: DataFrame, id_column: str, value_column: str, next_column: s
     of equal width, so that neighbours meet; each range also gets a copy of the
     row that follows it. Uneven ids cost balance and nothing else.
     """
-    from pyspark.sql import Window
-
     spark = rows.sparkSession
     low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
     if low is None:
