@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from roadfacts.llm import words
@@ -192,7 +193,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     Ids that the vocabulary lacks are passed over; null ids give an empty text.
     All other columns are kept.
     """
-    schema = encoded.schema.add("decoded", "string")
+    schema = T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = BpeCodec(vocabulary).tokens
