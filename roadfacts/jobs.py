@@ -186,8 +186,7 @@ def accidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents by district label, overall and per year; also written as one CSV file."""
     a, lists = _inputs(spark, folder, "accidents", "code_lists")
     report = reports.accidents_by_area(a, lists)
-    sinks.write_single_csv(report, sinks.report_folder(spark, "accidents_by_area"), sinks.accidents_by_area_order())
-    return report
+    return sinks.published(report, "accidents_by_area", sinks.accidents_by_area_order())
 
 
 def accidents_by_area_csv_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +211,7 @@ def fatalities_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """People killed per district label; also written as one CSV file."""
     a, c, lists = _inputs(spark, folder, "accidents", "casualties", "code_lists")
     report = reports.fatalities_by_area(a, c, lists)
-    sinks.write_single_csv(report, sinks.report_folder(spark, "fatalities_by_area"), ["Type"])
-    return report
+    return sinks.published(report, "fatalities_by_area", ["Type"])
 
 
 def approx_fatalities_by_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,15 +232,13 @@ def _stored_curated(spark: SparkSession, folder: str, run_date: dt.date = DEFAUL
 def peak_casualties_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Peak-time casualties per severity label, read from the stored curated table."""
     report = reports.peak_casualties_by_severity(_stored_curated(spark, folder))
-    sinks.write_single_csv(report, sinks.report_folder(spark, "peak_casualties_by_severity"), ["Casualty_Severity_Type"])
-    return report
+    return sinks.published(report, "peak_casualties_by_severity", ["Casualty_Severity_Type"])
 
 
 def peak_casualties_by_road_class(spark: SparkSession, folder: str) -> DataFrame:
     """Peak-time casualties per road class label, read from the stored curated table."""
     report = reports.peak_casualties_by_road_class(_stored_curated(spark, folder))
-    sinks.write_single_csv(report, sinks.report_folder(spark, "peak_casualties_by_road_class"), ["First_Road_Class_Type"])
-    return report
+    return sinks.published(report, "peak_casualties_by_road_class", ["First_Road_Class_Type"])
 
 
 def casualties_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,22 +423,20 @@ def reconcile_load_counts(spark: SparkSession, folder: str, tolerance: int = 2)
     return loads.reconcile(wh, feed, tolerance)
 
 
-def replay_deliveries_after_stop(spark: SparkSession, folder: str, batch: int = 64) -> DataFrame:
-    """Apply deliveries in order, stop half-way, apply one batch unlogged, then resume.
+def replay_deliveries_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply deliveries in order, stop half-way with one applied but not logged, then resume.
 
-    The resumed run re-applies the unlogged batch; the tables end as one
+    The resumed run applies that delivery again; the tables end as one
     uninterrupted pass leaves them.
     """
     feed = table(spark, folder, "feed_lines")
     wh = Warehouse.fresh(spark)
-    times = loads.delivery_times(feed)
-    half = len(times) // 2
-    loads.replay(wh, feed, stop_after=half, batch=batch)
-    last = loads.completed_through(wh)
-    pending = [t for t in times if last is None or t > last]
-    if pending:
-        loads.apply_deliveries(wh, feed, last, pending[min(batch, len(pending)) - 1], log=False)
-    loads.replay(wh, feed, batch=batch)
+    every = loads.delivery_summary(feed)
+    half = len(every) // 2
+    loads.replay(wh, feed, stop_after=half)
+    if half < len(every):
+        loads.apply_run(wh, feed, every[:half], [every[half]], log=False)
+    loads.replay(wh, feed)
     return loads.entity_day_counts(wh)
 
 

@@ -277,12 +277,14 @@ def _line_faults(feed: DataFrame, entity: str) -> DataFrame:
     line = F.col("line")
     is_record = (line != F.lit("")) & (F.col("line_number") > 1)
     n = feedmod.field_count(line)
-    fields = feedmod.split_fields(line, schema)
+    # Mapping an array of one element binds the parsed fields, so that a line is parsed once for all its tests.
+    parsed = F.array(feedmod.split_fields(line, schema))
+    bad_number = F.transform(parsed, lambda fields: feedmod.bad_number(fields, schema))[0]
     reason = F.when(
         is_record,
         F.when(n < expected, F.lit("short"))
         .when(n > expected, F.lit("long"))
-        .when(feedmod.bad_number(fields, schema), F.lit("bad_number")),
+        .when(bad_number, F.lit("bad_number")),
     )
     return feedmod.entity_lines(feed, entity).withColumns({"__record": is_record, "reason": reason})
 

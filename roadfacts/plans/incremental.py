@@ -5,22 +5,24 @@ day's delivery names a set of accident indexes (in its accident, vehicle and
 casualty records); only those indexes are re-curated, from the extract plus
 every delivered day stored so far, and only the buckets holding them are
 rewritten. Rows of untouched indexes in those buckets are carried over. The
-rewritten buckets are first materialised with a reliable checkpoint, because
-the table is read and replaced in the same job.
+rewritten buckets are stored aside first, because the table is read and replaced
+in the same job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadfacts.operators.lookups import CodeLists, bounded_broadcast
 from roadfacts.plans import curate
+from roadfacts.plans.loads import delivery_summary, latest_of_files, load_days
 from roadfacts.sources import feed as feedmod
-from roadfacts.sources.schemas import ENTITY_SCHEMAS, with_ingest
-from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite
+from roadfacts.sources.schemas import ENTITY_SCHEMAS
+from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite, stored
 
 CURATED_TABLE = "curated_fact_by_index"
 BUCKETS = 64
@@ -62,23 +64,34 @@ def _day_feed(feed: DataFrame, day: dt.date) -> DataFrame:
 def apply_day(
     wh: Warehouse, extracts: dict[str, DataFrame], feed: DataFrame, code_lists: DataFrame, day: dt.date
 ) -> DataFrame:
-    """Load one delivery day and re-curate only the accidents it touched."""
+    """Load one delivery day and re-curate only the accidents it touched.
+
+    Touched are the accidents of the new records and of those they replace.
+    """
     day_feed = _day_feed(feed, day)
-    touched = None
+    keys = []
+    for entity in feedmod.ENTITIES:
+        if wh.exists(entity):
+            keys.append(wh.read_day(entity, day).select("Accident_Index"))
+        keys.append(feedmod.day_records(day_feed, entity).select("Accident_Index"))
+    touched = reduce(DataFrame.unionByName, keys).where(F.col("Accident_Index").isNotNull()).distinct()
+    touched = bounded_broadcast(stored(touched, "touched-accidents"))
     for entity in feedmod.ENTITIES:
-        records = feedmod.day_records(day_feed, entity)
-        wh.replace_days(records, entity, with_ingest(ENTITY_SCHEMAS[entity]))
-        keys = records.select("Accident_Index").where(F.col("Accident_Index").isNotNull())
-        touched = keys if touched is None else touched.unionByName(keys)
-    touched = bounded_broadcast(touched.distinct())
+        load_days(wh, day_feed, entity, latest_of_files(delivery_summary(day_feed, entity)))
 
-    fresh = _curated(_entities(wh, extracts), CodeLists(code_lists)).join(touched, "Accident_Index", "left_semi")
+    # Only the touched accidents' rows go into the joins.
+    entities = {e: rows.join(touched, "Accident_Index", "left_semi") for e, rows in _entities(wh, extracts).items()}
+    fresh = _curated(entities, CodeLists(code_lists))
     current = wh.table(CURATED_TABLE)
     buckets = touched.select(index_bucket().alias("index_bucket")).distinct()
     kept = current.join(F.broadcast(buckets), "index_bucket", "left_semi").join(
         touched, "Accident_Index", "left_anti"
     )
-    merged = kept.unionByName(fresh.select(*current.columns)).checkpoint(eager=True)
-    with dynamic_partition_overwrite(wh.spark):
-        merged.select(*current.columns).write.insertInto(wh.name(CURATED_TABLE), overwrite=True)
+    merged = stored(kept.unionByName(fresh.select(*current.columns)), "curated-buckets").select(*current.columns)
+    with dynamic_partition_overwrite(merged.sparkSession):
+        merged.write.insertInto(wh.name(CURATED_TABLE), overwrite=True)
+    for row in buckets.join(merged, "index_bucket", "left_anti").collect():  # one row per emptied bucket
+        wh.spark.sql(
+            f"ALTER TABLE {wh.name(CURATED_TABLE)} DROP IF EXISTS PARTITION (index_bucket = {row['index_bucket']})"
+        )
     return wh.table(CURATED_TABLE)

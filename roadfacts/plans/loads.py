@@ -4,25 +4,29 @@
 * Code-list folder: each ``.csv`` file becomes a lookup table named after it.
 * Daily refresh: the latest delivery of each file replaces the partition of the
   day in its name; a day whose files hold only headers is removed.
-* Replay: deliveries are applied in delivery order with a progress log, so a
-  stopped run resumes at the first delivery not known to be complete; applying
-  a delivery again changes nothing, because a day's partition is always rebuilt
+* Replay: every delivery is applied in delivery order and logged, so a stopped
+  run resumes at the first delivery not known to be complete; applying a
+  delivery again changes nothing, because a day's partition is always rebuilt
   from everything delivered for that day up to that point.
+
+One small summary of the feed, with a row per delivery, tells which deliveries
+to load and which days are left without records; the lines are then read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadfacts.functions import columns as C
-from roadfacts.operators.lookups import bounded_broadcast
 from roadfacts.sources import feed as feedmod
 from roadfacts.sources.schemas import CODE_LIST, ENTITY_SCHEMAS, INGEST_COLUMNS, with_ingest
-from roadfacts.warehouse.tables import Warehouse, valid_name
+from roadfacts.warehouse.tables import Warehouse, stored, valid_name
 
 
 def full_refresh(wh: Warehouse, extracts: dict[str, DataFrame], run_date: dt.date) -> DataFrame:
@@ -33,9 +37,9 @@ def full_refresh(wh: Warehouse, extracts: dict[str, DataFrame], run_date: dt.dat
     parts = []
     stamp = C.ingest_stamp_values(run_date)
     for entity, df in extracts.items():
-        stored = wh.overwrite(df.select(*ENTITY_SCHEMAS[entity].fieldNames()), entity, run_date)
+        kept = wh.overwrite(df.select(*ENTITY_SCHEMAS[entity].fieldNames()), entity, run_date)
         parts.append(
-            stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            kept.agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(entity).alias("entity"), "rows", *[F.lit(v).alias(k) for k, v in stamp.items()]
             )
         )
@@ -83,19 +87,57 @@ def load_code_list_folder(wh: Warehouse, code_lists: DataFrame) -> DataFrame:
         rows = code_lists.where(F.col("file_name") == F.lit(file_name)).select(
             *[F.col(f.name).cast(f.dataType) for f in CODE_LIST.fields]
         )
-        stored = wh.overwrite(rows, table_name, partitioned=False)
-        parts.append(stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table_name).alias("table_name"), "rows"))
+        kept = wh.overwrite(rows, table_name, partitioned=False)
+        parts.append(kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table_name).alias("table_name"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _days_to_drop(feed: DataFrame, entity: str, records: DataFrame) -> list[dt.date]:
-    """Days named by the entity's files whose latest deliveries hold no record."""
-    filed = feedmod.delivery_days(feed, entity)
-    stored = records.select(C.ingest_day(*INGEST_COLUMNS).alias("ingest_day")).distinct()
-    return [r["ingest_day"] for r in filed.join(stored, "ingest_day", "left_anti").collect()]
+@dataclass(frozen=True, order=True)
+class Delivery:
+    """One delivery of one file; ``micros`` is its time since 1970."""
+
+    micros: int
+    file_name: str
+    entity: str
+    day: dt.date
+    records: int
+
+
+def delivery_summary(feed: DataFrame, *entities: str) -> list[Delivery]:
+    """The deliveries of some entities (default: all) in order of time and file name, with their record counts."""
+    name = F.col("file_name")
+    found = (
+        feed.where(feedmod.entity_of(name).isin(*(entities or feedmod.ENTITIES)))
+        .groupBy(F.unix_micros("delivered_at").alias("micros"), "file_name")
+        .agg(F.count_if((F.col("line") != "") & (F.col("line_number") > 1)).alias("records"))
+        .select("micros", "file_name", feedmod.entity_of(name), feedmod.file_day(name), "records")
+    )
+    return sorted(Delivery(*row) for row in found.collect())
+
+
+def latest_of_files(deliveries: Iterable[Delivery]) -> list[Delivery]:
+    """The last delivery of each file; ``deliveries`` come in order."""
+    return list({d.file_name: d for d in deliveries}.values())
+
+
+def load_days(wh: Warehouse, feed: DataFrame, entity: str, chosen: list[Delivery]) -> None:
+    """Replace the days of the ``chosen`` deliveries of one entity by their records.
+
+    Days for which no chosen delivery has a record are removed.
+    """
+    filled = {d.day for d in chosen if d.records}
+    schema = with_ingest(ENTITY_SCHEMAS[entity])
+    wh.ensure_table(entity, schema)
+    if filled:
+        keys = [(d.micros, d.file_name) for d in chosen if d.records]
+        wanted = wh.spark.createDataFrame(keys, "micros bigint, file_name string")
+        lines = feed.withColumn("micros", F.unix_micros("delivered_at")).join(wanted, ["micros", "file_name"], "left_semi")
+        wh.replace_days(feedmod.stamped_records(lines, entity), entity, schema)
+    for day in sorted({d.day for d in chosen} - filled):
+        wh.drop_day(entity, day)
 
 
 def delta_refresh(wh: Warehouse, feed: DataFrame, entity: str) -> DataFrame:
@@ -105,11 +147,7 @@ def delta_refresh(wh: Warehouse, feed: DataFrame, entity: str) -> DataFrame:
     write; days delivered with header-only files are dropped. Applying the
     same deliveries again, or in another order, gives the same table.
     """
-    records = feedmod.day_records(feed, entity)
-    schema = with_ingest(ENTITY_SCHEMAS[entity])
-    wh.replace_days(records, entity, schema)
-    for day in _days_to_drop(feed, entity, records):
-        wh.drop_day(entity, day)
+    load_days(wh, feed, entity, latest_of_files(delivery_summary(feed, entity)))
     return wh.table(entity)
 
 
@@ -129,70 +167,57 @@ PROGRESS = T.StructType(
 )
 
 
-def deliveries(feed: DataFrame) -> DataFrame:
-    """Distinct deliveries ``(file_name, delivered_at)`` of the three entities."""
-    entity_files = feed.where(feedmod.entity_of(F.col("file_name")).isNotNull())
-    return entity_files.select("file_name", "delivered_at").distinct()
+def completed(wh: Warehouse) -> set[tuple[int, str]]:
+    """Time and file name of every delivery that is logged as complete."""
+    if not wh.exists(PROGRESS_TABLE):
+        return set()
+    return {tuple(r) for r in wh.table(PROGRESS_TABLE).select(F.unix_micros("delivered_at"), "file_name").collect()}
 
 
-def completed_through(wh: Warehouse) -> dt.datetime | None:
-    """The latest delivery time recorded as complete, or None before any."""
-    if not wh.exists(PROGRESS_TABLE):
-        return None
-    return wh.table(PROGRESS_TABLE).agg(F.max("delivered_at")).first()[0]
+def independent_runs(pending: list[Delivery]) -> list[list[Delivery]]:
+    """Cut ordered deliveries into runs in which no two touch the same day of the same entity."""
+    runs: list[list[Delivery]] = []
+    touched: set = set()
+    for d in pending:
+        if not runs or (d.entity, d.day) in touched:
+            runs.append([])
+            touched = set()
+        runs[-1].append(d)
+        touched.add((d.entity, d.day))
+    return runs
 
 
-def apply_deliveries(
-    wh: Warehouse, feed: DataFrame, after: dt.datetime | None, through: dt.datetime, log: bool = True
-) -> None:
-    """Apply deliveries made after ``after`` and up to ``through``, then log them.
+def apply_run(wh: Warehouse, feed: DataFrame, earlier: list[Delivery], run: list[Delivery], log: bool = True) -> None:
+    """Apply deliveries that touch different days, each as if on its own, then log each of them.
 
-    Each touched day is rebuilt from every line delivered up to ``through``
-    for that day (the latest delivery of each file), so a delivery applied twice
-    leaves the table as applied once.
+    A touched day is rebuilt from the last delivery of each of its files among
+    ``earlier`` and ``run``, so a delivery applied twice leaves the table as applied once.
     """
-    upto = feed.where(F.col("delivered_at") <= F.lit(through))
-    pending = upto if after is None else upto.where(F.col("delivered_at") > F.lit(after))
-    for entity in feedmod.ENTITIES:
-        touched = (
-            feedmod.entity_lines(pending, entity)
-            .select(feedmod.file_day_text(F.col("file_name")).alias("__day"))
-            .distinct()
+    for entity in sorted({d.entity for d in run}):
+        days = {d.day for d in run if d.entity == entity}
+        own = [d for d in (*earlier, *run) if d.entity == entity and d.day in days]
+        load_days(wh, feed, entity, latest_of_files(own))
+    if log:
+        wh.ensure_table(PROGRESS_TABLE, PROGRESS, partitioned=False)
+        done = wh.spark.createDataFrame([(d.file_name, d.micros) for d in run], "file_name string, micros bigint")
+        done.select("file_name", F.timestamp_micros("micros"), F.current_timestamp()).coalesce(1).write.insertInto(
+            wh.name(PROGRESS_TABLE)
         )
-        lines = feedmod.entity_lines(upto, entity).withColumn("__day", feedmod.file_day_text(F.col("file_name")))
-        lines = lines.join(bounded_broadcast(touched), "__day", "left_semi").drop("__day")
-        day_feed = lines.select("file_name", "delivered_at", "line_number", "line")
-        records = feedmod.day_records(day_feed, entity)
-        wh.replace_days(records, entity, with_ingest(ENTITY_SCHEMAS[entity]))
-        for day in _days_to_drop(day_feed, entity, records):
-            wh.drop_day(entity, day)
-    if not log:
-        return
-    done = deliveries(pending).withColumn("applied_at", F.current_timestamp())
-    wh.ensure_table(PROGRESS_TABLE, PROGRESS, partitioned=False)
-    done.select(*PROGRESS.fieldNames()).write.insertInto(wh.name(PROGRESS_TABLE))
-
-
-def delivery_times(feed: DataFrame) -> list[dt.datetime]:
-    """Distinct delivery times in order (one small row per delivery)."""
-    return [r[0] for r in deliveries(feed).select("delivered_at").distinct().orderBy("delivered_at").collect()]
-
-
-def replay(wh: Warehouse, feed: DataFrame, stop_after: int | None = None, batch: int = 1) -> None:
-    """Apply deliveries in order, ``batch`` delivery times per write, resuming from the log.
-
-    ``stop_after`` ends the run after that many delivery times (a simulated
-    stop); calling again resumes from the first delivery not logged complete.
+
+
+def replay(wh: Warehouse, feed: DataFrame, stop_after: int | None = None) -> None:
+    """Apply every delivery in order of time and file name, resuming at the first that isn't logged.
+
+    Deliveries in a row that touch different days are written together.
+    ``stop_after`` ends the call after that many deliveries, as a stop would.
     """
-    times = delivery_times(feed)
-    last = completed_through(wh)
-    todo = [t for t in times if last is None or t > last]
-    if stop_after is not None:
-        todo = todo[:stop_after]
-    for i in range(0, len(todo), batch):
-        chunk = todo[i : i + batch]
-        apply_deliveries(wh, feed, last, chunk[-1])
-        last = chunk[-1]
+    every = delivery_summary(feed)
+    done = completed(wh)
+    first = next((i for i, d in enumerate(every) if (d.micros, d.file_name) not in done), len(every))
+    end = len(every) if stop_after is None else min(first + stop_after, len(every))
+    for run in independent_runs(every[first:end]):
+        apply_run(wh, feed, every[:first], run)
+        first += len(run)
 
 
 def entity_day_counts(wh: Warehouse) -> DataFrame:
@@ -218,10 +243,10 @@ def reconcile(wh: Warehouse, feed: DataFrame, tolerance: int = 2) -> DataFrame:
             F.count(F.lit(1)).alias("file_lines"), F.count_if(is_record).alias("file_rows")
         )
         if wh.exists(entity):
-            stored = wh.day_counts(entity).withColumnRenamed("rows", "table_rows")
+            loaded = wh.day_counts(entity).withColumnRenamed("rows", "table_rows")
         else:
-            stored = wh.spark.createDataFrame([], "ingest_day date, table_rows bigint")
-        rows = files.join(stored, "ingest_day", "left").withColumn(
+            loaded = wh.spark.createDataFrame([], "ingest_day date, table_rows bigint")
+        rows = files.join(loaded, "ingest_day", "left").withColumn(
             "table_rows", F.coalesce("table_rows", F.lit(0)).cast("bigint")
         )
         diff = F.col("file_rows") - F.col("table_rows")
@@ -260,7 +285,7 @@ def latest_versions(records: DataFrame, key: str = "Accident_Index") -> DataFram
 def upsert_from_feed(extract: DataFrame, feed: DataFrame) -> DataFrame:
     """The extract with every delivered index replaced by its latest delivered version."""
     columns = ENTITY_SCHEMAS["accidents"].fieldNames()
-    winners = latest_versions(feedmod.read_entity_records(feed, "accidents"))
+    winners = stored(latest_versions(feedmod.read_entity_records(feed, "accidents")), "latest-versions")
     kept = extract.select(*columns).join(winners.select("Accident_Index"), "Accident_Index", "left_anti")
     return kept.withColumn("source", F.lit("extract")).unionByName(
         winners.select(*columns).withColumn("source", F.lit("feed"))

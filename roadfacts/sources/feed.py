@@ -152,15 +152,14 @@ def day_records(feed: DataFrame, entity: str) -> DataFrame:
     This is what a daily refresh stores: the entity's columns plus
     ``IngestYear``, ``IngestMonth`` and ``IngestDay`` from the file name.
     """
-    lines = latest_deliveries(entity_lines(feed, entity)).withColumns(file_day_stamp(F.col("file_name")))
+    return stamped_records(latest_deliveries(entity_lines(feed, entity)), entity)
+
+
+def stamped_records(lines: DataFrame, entity: str) -> DataFrame:
+    """All records among one entity's lines, stamped with the day in the file's name."""
     schema = ENTITY_SCHEMAS[entity]
     return (
-        record_lines(lines)
+        record_lines(lines.withColumns(file_day_stamp(F.col("file_name"))))
         .withColumn("__fields", split_fields(F.col("line"), schema))
         .select(*typed_fields(F.col("__fields"), schema), *INGEST_COLUMNS)
     )
-
-
-def delivery_days(feed: DataFrame, entity: str) -> DataFrame:
-    """Distinct days (DATE) named by the entity's delivered files."""
-    return entity_lines(feed, entity).select(file_day(F.col("file_name")).alias("ingest_day")).distinct()

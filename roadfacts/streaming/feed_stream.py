@@ -26,10 +26,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadfacts.functions import columns as C
-from roadfacts.plans.loads import WINNER_ORDER, _days_to_drop
+from roadfacts.plans.loads import WINNER_ORDER, delivery_summary, latest_of_files, load_days
 from roadfacts.sources import feed as feedmod
-from roadfacts.sources.schemas import ENTITY_SCHEMAS, with_ingest
-from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite
+from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite, stored
 
 FEED_SCHEMA = T.StructType(
     [
@@ -86,10 +85,7 @@ def land_and_rebuild(wh: Warehouse, entity: str = "accidents"):
         if not days:
             return
         landed = wh.table(LANDING_TABLE).where(F.col("file_day").isin(days)).select(*FEED_SCHEMA.fieldNames())
-        records = feedmod.day_records(landed, entity)
-        wh.replace_days(records, entity, with_ingest(ENTITY_SCHEMAS[entity]))
-        for day in _days_to_drop(landed, entity, records):
-            wh.drop_day(entity, day)
+        load_days(wh, landed, entity, latest_of_files(delivery_summary(landed, entity)))
 
     return handle
 
@@ -192,7 +188,6 @@ def merge_latest(wh: Warehouse):
     """``foreachBatch`` function: replace the changed indexes in their buckets."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         changed = batch.withColumn("bucket", _bucket("Accident_Index"))
         if not wh.exists(LATEST_TABLE):
             changed.write.format(wh.fmt).partitionBy("bucket").saveAsTable(wh.name(LATEST_TABLE))
@@ -203,9 +198,10 @@ def merge_latest(wh: Warehouse):
             changed.select("Accident_Index"), "Accident_Index", "left_anti"
         )
         merged = kept.unionByName(changed).select(*current.columns)
-        # The table is read and rewritten: cut the lineage with a reliable checkpoint first.
-        merged = merged.checkpoint(eager=True)
-        with dynamic_partition_overwrite(spark):
+        # The table is read and rewritten: store the new rows first.
+        merged = stored(merged, "latest-state")
+        # A batch has a session of its own; the setting must hold in the one that writes.
+        with dynamic_partition_overwrite(merged.sparkSession):
             merged.write.insertInto(wh.name(LATEST_TABLE), overwrite=True)
 
     return handle

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadfacts.warehouse.tables import shared_folder
+from roadfacts.warehouse.tables import shared_folder, stored
+
 
 def accidents_by_area_order() -> list[Column]:
     """Report order of accidents by area: fatal accidents descending, then label, NULL last."""
@@ -25,16 +26,26 @@ def report_folder(spark: SparkSession, name: str) -> str:
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> None:
-    """Replace ``path`` with one CSV data file (header first) sorted by ``order``."""
+    """Replace ``path`` with one CSV data file (header first) sorted by ``order``.
+
+    Labels keep their outer spaces, and quotes within them are doubled.
+    """
     (
         df.repartition(1)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
 
+def published(report: DataFrame, name: str, order: list[Column | str]) -> DataFrame:
+    """Compute a report once, write it as a single CSV file, and return its rows."""
+    report = stored(report, name)
+    write_single_csv(report, report_folder(report.sparkSession, name), order)
+    return report
+
+
 def read_report_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read a single-file CSV report back with the line number of each data row.
 

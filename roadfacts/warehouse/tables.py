@@ -50,11 +50,13 @@ def dynamic_partition_overwrite(spark: SparkSession):
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate state: ``spark.checkpoint.dir``.
 
-    Falls back to the catalog's warehouse folder when the session names no
-    checkpoint folder, and registers the result as the checkpoint folder.
+    With a local master, a session that names none uses the catalog's warehouse
+    folder; a cluster must name one. The result is registered as the checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
@@ -62,6 +64,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new place in the shared folder and read it back, so that several uses compute it once."""
+    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """The tables of one catalog database.
 

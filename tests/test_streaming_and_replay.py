@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from roadfacts import jobs
-from roadfacts.plans import loads
+from roadfacts.operators import quality
+from roadfacts.plans import incremental, loads
 from roadfacts.sources import feed as feedmod
+from roadfacts.streaming import feed_stream
+from roadfacts.warehouse import sinks
 from roadfacts.warehouse.tables import Warehouse
 
 
@@ -50,11 +54,84 @@ def test_stream_counts_equal_batch(spark, sf_small):
     assert got == want
 
 
-def test_replay_after_stop_equals_one_pass(spark, sf_small):
-    resumed = _bag(jobs.replay_deliveries_after_stop(spark, sf_small, batch=16))
+def test_replay_resumes_after_any_stop(spark, sf_small):
+    """Stops fall before, between and after deliveries of one day again; each run goes on where the log ends."""
+    feed = jobs.table(spark, sf_small, "feed_lines").where("file_name rlike '_2015070[1-4]_'").cache()
+    once = Warehouse.fresh(spark)
+    loads.delta_refresh_all(once, feed)
+    every = loads.delivery_summary(feed)
+    seen, again = set(), []
+    for i, d in enumerate(every):
+        if d.file_name in seen:
+            again.append(i)
+        seen.add(d.file_name)
+    assert again, "the feed has a file that was delivered twice"
     wh = Warehouse.fresh(spark)
-    loads.delta_refresh_all(wh, jobs.table(spark, sf_small, "feed_lines"))
-    assert resumed == _bag(loads.entity_day_counts(wh))
+    applied = 0
+    for stop in sorted({1, again[0], again[0] + 1}):
+        loads.replay(wh, feed, stop_after=stop - applied)
+        applied = stop
+        assert loads.completed(wh) == {(d.micros, d.file_name) for d in every[:stop]}
+    loads.replay(wh, feed)
+    assert len(loads.completed(wh)) == len(every) == wh.table(loads.PROGRESS_TABLE).count()
+    assert _bag(loads.entity_day_counts(wh)) == _bag(loads.entity_day_counts(once))
+
+
+def test_runs_never_touch_a_day_twice():
+    day = dt.date(2015, 7, 1)
+    made = [loads.Delivery(i, f"f{i}", e, day, 1) for i, e in enumerate("abacb")]
+    assert [[d.entity for d in run] for run in loads.independent_runs(made)] == [["a", "b"], ["a", "c", "b"]]
+
+
+def test_streams_over_several_files_with_a_restart(spark, sf_small, tmp_path):
+    """Two files, then a stop, then a third: the tables equal what all lines give at once."""
+    feed = jobs.table(spark, sf_small, "feed_lines")
+    split = feed.withColumn("third", F.pmod(F.xxhash64("file_name", "delivered_at"), F.lit(3)))
+    path, wh, state = str(tmp_path / "feed"), Warehouse.fresh(spark), str(tmp_path / "state")
+    starts = [feed_stream.start_delta_refresh, feed_stream.start_latest_state, feed_stream.start_counts_by_district]
+    for parts in ((0, 1), (2,)):
+        for part in parts:
+            split.where(F.col("third") == part).drop("third").coalesce(1).write.mode("append").parquet(path)
+        for start in starts:
+            start(spark, path, wh, state, files_per_batch=1)
+    records = feedmod.read_entity_records(feed, "accidents").where("Accident_Index is not null").collect()
+    best: dict = {}
+    for r in records:
+        order = (r["delivered_at"], r["file_name"], r["line_number"])
+        best[r["Accident_Index"]] = max(best.get(r["Accident_Index"], order), order)
+    got = wh.table(feed_stream.LATEST_TABLE).select("Accident_Index", *loads.WINNER_ORDER).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == best and len(got) == len(best)
+    once = Warehouse.fresh(spark)
+    assert _bag(wh.table("accidents")) == _bag(loads.delta_refresh(once, feed, "accidents"))
+    assert _bag(wh.table(feed_stream.COUNTS_TABLE)) == _bag(jobs.stream_accident_counts_by_district(spark, sf_small))
+
+
+def test_labels_survive_the_csv_report(spark, tmp_path):
+    labels = ["Kelnor ", " x", 'a "b" c', "d, e", None]
+    rows = spark.createDataFrame([(label, i) for i, label in enumerate(labels)], "label string, n bigint")
+    sinks.write_single_csv(rows, str(tmp_path / "report"), ["n"])
+    read = sinks.read_report_lines(spark, str(tmp_path / "report"), ["label STRING", "n BIGINT"])
+    assert [r["label"] for r in read.orderBy("n").collect()] == labels
+
+
+def test_lines_are_parsed_once_per_entity(spark, sf_small):
+    plan = quality.validate_deliveries(jobs.table(spark, sf_small, "feed_lines"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("from_csv") <= 6
+
+
+def test_redelivered_days_leave_no_stale_curated_rows(spark, sf_small):
+    """A day comes again shortened, then with headers only; curation equals a full rebuild each time."""
+    names = ["accidents", "vehicles", "casualties", "feed_lines", "code_lists"]
+    a, v, c, feed, lists = (jobs.table(spark, sf_small, n) for n in names)
+    extracts, day = {"accidents": a, "vehicles": v, "casualties": c}, dt.date(2015, 7, 10)
+    feed = feed.where("file_name like '%_20150710_%'")
+    wh = Warehouse.fresh(spark)
+    incremental.build(wh, extracts, lists)
+    for lines in (feed, feed.where("line_number < 6"), feed.where("line_number = 1")):
+        got = _bag(incremental.apply_day(wh, extracts, lines, lists, day))
+        full = Warehouse.fresh(spark)
+        loads.delta_refresh_all(full, lines)
+        assert got == _bag(incremental.build(full, extracts, lists))
 
 
 def test_upsert_is_idempotent_and_takes_latest(spark, sf_small):
@@ -68,9 +145,7 @@ def test_upsert_is_idempotent_and_takes_latest(spark, sf_small):
 
 
 def test_incremental_curation_equals_full_rebuild(spark, sf_small):
-    import datetime as dt
-
-    from roadfacts.plans import curate, incremental
+    from roadfacts.plans import curate
 
     day = dt.date(2015, 7, 10)
     got = _bag(jobs.incremental_curate_changed_accidents(spark, sf_small, day))
