@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
 from roadfacts.operators import joins, lookups, quality
-from roadfacts.plans import curate, loads, reports
+from roadfacts.plans import curate, deliveries, loads, reports
 from roadfacts.sources import feed as feedmod
 from roadfacts.sources import parameters
+from roadfacts.sources.schemas import INGEST_COLUMNS
 from roadfacts.warehouse import sinks
 from roadfacts.warehouse.tables import Warehouse, shared_folder
 
@@ -459,6 +460,36 @@ def curate_delivered_facts(spark: SparkSession, folder: str, sep: str = ":") ->
     return wh.overwrite(fact, "curated_fact", partitioned=False)
 
 
+def curated_fact_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest day of the accidents, how completely their curated rows are decoded."""
+    feed, lists = _inputs(spark, folder, "feed_lines", "code_lists")
+    t = loads.delta_refresh_all(Warehouse.fresh(spark), feed)
+    days = t["accidents"].withColumn("ingest_day", C.ingest_day(*INGEST_COLUMNS))
+    fact = curate.curated_fact(days, t["vehicles"], t["casualties"], lists, keep=["ingest_day"])
+    return deliveries.decode_coverage(days.select("ingest_day").distinct(), fact)
+
+
+def deliveries_superseded_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file, what its latest delivery changed against earlier ones."""
+    return deliveries.superseded(table(spark, folder, "feed_lines"))
+
+
+def daily_refresh_of_lasting_warehouse(
+    spark: SparkSession, folder: str, database: str | None = None, extract_day: dt.date = dt.date(2015, 6, 30)
+) -> DataFrame:
+    """Load the extracts into a named warehouse, then each delivery day in a run of its own.
+
+    Without ``database``, a new one is made. Returns stored rows per entity and ingest day.
+    """
+    a, v, c, feed = _inputs(spark, folder, "accidents", "vehicles", "casualties", "feed_lines")
+    wh = Warehouse(spark, database) if database else Warehouse.fresh(spark)
+    loads.full_refresh(wh, {"accidents": a, "vehicles": v, "casualties": c}, extract_day)
+    summary = loads.delivery_summary(feed)
+    for day in sorted({d.day for d in summary}):
+        loads.refresh_day(Warehouse(spark, wh.database), feed, [d for d in summary if d.day == day])
+    return loads.stored_days(wh)
+
+
 def end_to_end_refresh_and_reports(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load code lists and extracts, curate, and write the four reports as CSV files.
 

@@ -9,6 +9,8 @@ the reports count distinct keys, which absorbs that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,13 +56,15 @@ def curated_fact(
     sep: str = ":",
     focus_year: str = "2014",
     partitions: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Build the curated fact (17 columns, see ``CURATED_COLUMNS``).
 
     ``sep`` separates the parts of ``CasualtyID`` (``""`` gives the
     separator-free key); ``CasualtyID2014`` keeps the key on rows of
     ``focus_year``. ``partitions`` optionally hash-partitions the three inputs
-    on the accident index before joining.
+    on the accident index before joining. ``keep`` names accident columns that
+    follow the others unchanged.
     """
     a = joins.copartition(
         accidents.select(
@@ -70,6 +74,7 @@ def curated_fact(
             "Day_of_Week_Code",
             "Time_Of_Accident",
             "First_Road_Class_Code",
+            *keep,
         ),
         partitions,
     )
@@ -113,6 +118,7 @@ def curated_fact(
         F.when(year == F.lit(focus_year), key).alias("CasualtyID2014"),
         C.hour_text("Time_Of_Accident").alias("AccidentHour"),
         C.peak_flag("Day_of_Week_Code", "Time_Of_Accident").cast("int").alias("AccidentPeakTimeFlag"),
+        *keep,
     )
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,6 +152,24 @@ def delta_refresh(wh: Warehouse, feed: DataFrame, entity: str) -> DataFrame:
     return wh.table(entity)
 
 
+def refresh_day(wh: Warehouse, feed: DataFrame, day_deliveries: list[Delivery]) -> None:
+    """One daily run: replace a day in every entity that has deliveries for it; all other days stay."""
+    for entity in sorted({d.entity for d in day_deliveries}):
+        load_days(wh, feed, entity, latest_of_files(d for d in day_deliveries if d.entity == entity))
+
+
+def stored_days(wh: Warehouse) -> DataFrame:
+    """Rows and distinct accident indexes per entity and ingest day."""
+    parts = [
+        wh.table(e)
+        .groupBy(C.ingest_day(*INGEST_COLUMNS).alias("ingest_day"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("Accident_Index").alias("accident_indexes"))
+        .select(F.lit(e).alias("entity"), "ingest_day", "rows", "accident_indexes")
+        for e in feedmod.ENTITIES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def delta_refresh_all(wh: Warehouse, feed: DataFrame) -> dict[str, DataFrame]:
     return {e: delta_refresh(wh, feed, e) for e in feedmod.ENTITIES}
 
