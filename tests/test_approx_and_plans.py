@@ -6,6 +6,8 @@ import io
 from contextlib import redirect_stdout
 
 from roadfacts import jobs
+from roadfacts.plans import reports
+from roadfacts.warehouse.tables import Warehouse
 
 
 def _within(exact: int, est: int) -> bool:
@@ -43,7 +45,8 @@ def _plan(df) -> str:
 
 
 def test_distinct_counts_do_not_copy_rows(spark, sf_small):
-    plan = _plan(jobs.accidents_by_area(spark, sf_small))
+    accidents, lists = (jobs.table(spark, sf_small, n) for n in ("accidents", "code_lists"))
+    plan = _plan(reports.accidents_by_area(accidents, lists))
     assert "Expand" not in plan
     assert "BroadcastHashJoin" in plan
 
@@ -55,7 +58,8 @@ def test_no_python_in_plans(spark, sf_small):
 
 
 def test_peak_filter_reaches_stored_table_scan(spark, sf_small):
-    plan = _plan(jobs.peak_casualties_by_severity(spark, sf_small))
+    fact = Warehouse.fresh(spark).overwrite(jobs.curate_core_facts(spark, sf_small), "curated_fact", partitioned=False)
+    plan = _plan(reports.peak_casualties_by_severity(fact))
     assert "EqualTo(AccidentPeakTimeFlag,1)" in plan
 
 
