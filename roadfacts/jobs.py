@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
 from roadfacts.operators import joins, lookups, quality
-from roadfacts.plans import curate, deliveries, loads, reports
+from roadfacts.plans import cluster_sites, curate, deliveries, loads, reports
 from roadfacts.sources import feed as feedmod
 from roadfacts.sources import parameters
 from roadfacts.sources.schemas import INGEST_COLUMNS
@@ -275,6 +275,23 @@ def year_fatal_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return reports.year_fatal_pivot(table(spark, folder, "accidents"))
 
 
+def area_figures_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the deliveries restate each area's accident figures."""
+    a, feed, lists = _inputs(spark, folder, "accidents", "feed_lines", "code_lists")
+    return reports.area_restatement(a, loads.upsert_from_feed(a, feed), lists)
+
+
+def rolling_year_serious_casualties_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """People killed or seriously injured per area over rolling twelve months."""
+    a, c, lists = _inputs(spark, folder, "accidents", "casualties", "code_lists")
+    return reports.rolling_year_casualties(a, c, lists)
+
+
+def accident_cluster_sites(spark: SparkSession, folder: str, distance: int = 50) -> DataFrame:
+    """Sites where accidents lie within ``distance`` metres of each other, directly or through others."""
+    return cluster_sites.cluster_sites(table(spark, folder, "accidents"), distance)
+
+
 # -- data checks ----------------------------------------------------------------
 
 

@@ -9,9 +9,10 @@ whole in one task. Labels come from broadcast code lists. Counts are BIGINT and
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
@@ -244,6 +245,86 @@ def manoeuvre_fatality_rate(curated: DataFrame, fatal_label: str = FATAL_LABEL)
     )
 
 
+def area_restatement(extract: DataFrame, merged: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Per district label: accidents before and after deliveries were merged in, and what moved.
+
+    An accident that ``extract`` holds moves when its label changes; one that it
+    doesn't hold is new. After equals before, plus new and moved in, less moved out.
+    """
+    lists = _checked(code_lists)
+    before = _labelled_accidents(extract, lists).withColumn("merged", F.lit(False))
+    rows = before.unionByName(_labelled_accidents(merged, lists).withColumn("merged", F.lit(True)))
+    fatal, is_merged = C.label_is("__severity", FATAL_LABEL), F.col("merged")
+    held = rows.groupBy("LocalAuthority", "Accident_Index").agg(
+        F.bool_or(~is_merged).alias("before"),
+        F.bool_or(is_merged).alias("after"),
+        F.bool_or(~is_merged & fatal).alias("fatal_before"),
+        F.bool_or(is_merged & fatal).alias("fatal_after"),
+    )
+    # An accident has a row per label here, so these windows stay small.
+    held = held.withColumn("known", F.max("before").over(Window.partitionBy("Accident_Index")))
+    measures = {
+        "Accidents_Before": "before",
+        "Accidents_After": "after",
+        "Fatal_Before": "fatal_before",
+        "Fatal_After": "fatal_after",
+        "New_Accidents": "after and not known",
+        "Moved_In": "after and known and not before",
+        "Moved_Out": "before and not after",
+    }
+    return held.groupBy("LocalAuthority").agg(*[F.count_if(F.expr(c)).alias(name) for name, c in measures.items()])
+
+
+def rolling_year_casualties(
+    accidents: DataFrame,
+    casualties: DataFrame,
+    code_lists: DataFrame,
+    first: dt.date = dt.date(2005, 12, 1),
+    last: dt.date = dt.date(2014, 12, 1),
+    sep: str = ":",
+) -> DataFrame:
+    """Per district label and month: people killed or seriously injured in the twelve months up to it.
+
+    ``Previous_12_Months`` is the count of the twelve months before those, NULL
+    in the first year. A casualty raises the count in its month and lowers it
+    twelve months later, or when it is dated again if that comes first; a count
+    is the sum of such changes, of which a label has one per month at most.
+    """
+    rows = joins.accident_casualties(
+        accidents.select("Accident_Index", "Date_Of_Accident", "Local_Authority_District_Code"),
+        casualties.select("Accident_Index", "Vehicle_Reference", "Casualty_Reference", "Casualty_Severity_Code"),
+    )
+    rows = decode_with(rows, "Local_Authority_District_Code", _checked(code_lists), DISTRICT_LIST, "Type")
+    start, end = (12 * d.year + d.month - 1 for d in (first, last))
+    date, key = C.parsed_date("Date_Of_Accident"), C.casualty_key("Accident_Index", "Vehicle_Reference", "Casualty_Reference", sep)
+    counted = F.col("Casualty_Severity_Code").isin(1, 2) & date.isNotNull() & key.isNotNull()
+    # All other casualties of a label become one row, which keeps the label.
+    dated = rows.select(
+        "Type", F.when(counted, key).alias("key"), F.when(counted, 12 * F.year(date) + F.month(date) - 1).alias("month")
+    ).distinct()
+    again = F.lead("month").over(Window.partitionBy("Type", "key").orderBy("month"))
+    changes = (
+        dated.withColumn("until", F.least(F.col("month") + 12, again))
+        .select("Type", F.explode(F.expr("array(struct(month as at, 1L as n), struct(until as at, -1L as n))")).alias("change"))
+        .groupBy("Type", F.greatest("change.at", F.lit(start)).alias("at"))
+        .agg(F.sum("change.n").alias("n"))
+        .groupBy("Type")
+        .agg(F.collect_list(F.when(F.col("at") <= end, F.struct("at", "n"))).alias("changes"))
+    )
+
+    def count(month: Column) -> Column:
+        so_far = F.filter("changes", lambda c: c["at"] <= month)
+        return F.aggregate(so_far, F.lit(0).cast("long"), lambda total, c: total + c["n"])
+
+    number = F.col("number")
+    return changes.select("Type", "changes", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("number")).select(
+        "Type",
+        F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1)).alias("month"),
+        count(number).alias("Casualties_12_Months"),
+        F.when(number >= start + 12, count(number - 12)).alias("Previous_12_Months"),
+    )
+
+
 def distinct_count_by_group(accidents: DataFrame, group: str = "Police_Force_Code") -> DataFrame:
     """Distinct accident indexes and rows per group value, NULL as its own group.
 
@@ -422,3 +503,24 @@ YEAR_FATAL_PIVOT_SQL = (
     + _years_sql("k", "fatal_", "fatal")
     + " FROM j GROUP BY Urban_or_Rural_Area_Code"
 )
+
+ROLLING_YEAR_CASUALTIES_SQL = """
+WITH found AS (
+  SELECT d.Type, a.Accident_Index || ':' || c.Vehicle_Reference || ':' || c.Casualty_Reference AS casualty,
+         CASE WHEN c.Casualty_Severity_Code IN (1, 2)
+               AND regexp_matches(a.Date_Of_Accident, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+              THEN date_trunc('month', TRY_STRPTIME(a.Date_Of_Accident, '%d/%m/%Y'))::DATE END AS dated
+  FROM accidents a JOIN casualties c ON a.Accident_Index = c.Accident_Index
+  LEFT JOIN (SELECT Type_Code, Type FROM code_lists WHERE file_name = 'Local_Authority_District_Code.csv') d
+    ON a.Local_Authority_District_Code = d.Type_Code),
+grid AS (
+  SELECT t.Type, m.month::DATE AS month FROM (SELECT DISTINCT Type FROM found) t,
+         (SELECT unnest(generate_series(DATE '2005-12-01', DATE '2014-12-01', INTERVAL 1 MONTH)) AS month) m)
+SELECT g.Type, g.month,
+       count(DISTINCT casualty) FILTER (WHERE dated > g.month - INTERVAL 12 MONTH) AS Casualties_12_Months,
+       CASE WHEN g.month >= DATE '2006-12-01'
+            THEN count(DISTINCT casualty) FILTER (WHERE dated <= g.month - INTERVAL 12 MONTH) END AS Previous_12_Months
+FROM grid g LEFT JOIN found f
+  ON f.Type IS NOT DISTINCT FROM g.Type AND dated <= g.month AND dated > g.month - INTERVAL 24 MONTH
+GROUP BY g.Type, g.month
+"""

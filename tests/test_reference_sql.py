@@ -57,6 +57,8 @@ CASES = {
     "conditional_distinct_count": (jobs.conditional_distinct_count, reports.CONDITIONAL_DISTINCT_COUNT_SQL),
     "year_pivot": (jobs.year_pivot, reports.YEAR_PIVOT_SQL),
     "year_fatal_pivot": (jobs.year_fatal_pivot, reports.YEAR_FATAL_PIVOT_SQL),
+    "rolling_year_serious_casualties_by_area": (
+        jobs.rolling_year_serious_casualties_by_area, reports.ROLLING_YEAR_CASUALTIES_SQL),
 }
 
 
