@@ -13,6 +13,9 @@ from roadfacts.llm import near_duplicates, packing, text_quality, token_counts,
 from roadfacts.llm.queries import tokenizer_file
 from roadfacts.llm.storage import stored, table
 
+#: Training gains nothing from texts that share four fifths of their shingles.
+SIMILAR_PERCENT = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
@@ -29,8 +32,8 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept")
+    """One document of each group of near-duplicates, which are alike from ``SIMILAR_PERCENT`` on."""
+    kept = near_duplicates.near_duplicate_groups(docs, similar_percent=SIMILAR_PERCENT).where("kept")
     return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

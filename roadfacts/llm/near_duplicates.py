@@ -1,15 +1,16 @@
 """Near-duplicate documents by an inverted join over MinHash coordinates.
 
 A document is the set of its distinct five-word shingles. Two documents are
-linked when their sets have a Jaccard similarity of 0.85 or more; a group is
-what links connect.
+linked when their sets have at least a wanted Jaccard similarity, 0.85 unless
+told otherwise; a group is what links connect.
 
 1. Documents with equal sets are one class; only its smallest id goes on.
 2. Each class has a MinHash signature of 64 coordinates. Linked classes agree
-   in at least 40 of them (less than 3 in a million miss that), so two that
-   are linked share one of the 64 - 40 + 1 coordinate-value pairs that are
-   rarest in the corpus, whatever their order elsewhere. Only those are posted;
-   frequent passages sit in the pairs that are skipped.
+   in a number of them that follows from the similarity, 40 for 0.85 (less than
+   5 in a million miss it), so two that are linked share one of the 64 - 40 + 1
+   coordinate-value pairs that are rarest in the corpus, whatever their order
+   elsewhere. Only those are posted; frequent passages sit in the pairs that are
+   skipped.
 3. Every posting list proposes links to one hub, which are confirmed on full
    sets. Lists are then merged in blocks of bounded size: collisions of two
    documents are counted over the whole signature, and pairs that one hub
@@ -20,7 +21,9 @@ what links connect.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -34,8 +37,8 @@ from roadfacts.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 COORDINATES = 64
-MATCHES = 40
-POSTED = COORDINATES - MATCHES + 1
+#: Of the pairs that are just similar enough, at most this share agrees in too few coordinates to be found.
+MISSED = 5e-6
 SIMILAR_PERCENT = 85
 BITMAP_BITS = 2048
 BLOCK_ROWS = 512
@@ -46,6 +49,16 @@ _FACTORS = _random.integers(0, 2**31, COORDINATES).astype(_U32) * _U32(2) + _U32
 _SHIFTS = _random.integers(0, 2**32, COORDINATES).astype(_U32)
 
 
+def least_matches(similar_percent: int) -> int:
+    """In how many coordinates two sets of this similarity agree, but for a share of ``MISSED``."""
+    similar, fewer = similar_percent / 100, 0.0
+    for matches in range(COORDINATES):
+        fewer += math.comb(COORDINATES, matches) * similar**matches * (1 - similar) ** (COORDINATES - matches)
+        if fewer > MISSED:
+            return matches
+    return COORDINATES
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     split = words.split(texts)
@@ -101,15 +114,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([part.column("id"), sets], names=["id", "shingles"])
 
 
-def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similar_percent: int = SIMILAR_PERCENT
+) -> DataFrame:
     """Group near-duplicates: one row ``(id, n_shingles, component_id, kept)`` per document.
 
+    Documents are linked from a similarity of ``similar_percent`` hundredths on.
     ``component_id`` is the smallest id of the group, ``kept`` marks its row.
     Ids must be integers and not repeat. Words are separated by ASCII white
     space and compared without the case of A-Z. A text of one to four words is
     one shingle; null, empty and blank texts have none and are each their own
     group. Other columns are ignored. An empty table gives an empty result.
     """
+    matches = least_matches(similar_percent)
+    if not matches or similar_percent > 100:
+        raise ValueError(f"documents can't be linked by a similarity of {similar_percent} %")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     described = stored(
         texts.mapInArrow(
@@ -121,7 +140,7 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     members = stored(
         described.select("id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"), "classes"
     )
-    posts = stored(_rare_posts(described.join(members.where("id = class_id").select("id"), "id")), "posts")
+    posts = stored(_rare_posts(described.join(members.where("id = class_id").select("id"), "id"), matches), "posts")
     hubs = posts.groupBy("key").agg(
         F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("hub"), F.count(F.lit(1)).alias("listed")
     )
@@ -134,8 +153,9 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
         "sets",
     )
     to_hubs = listed.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = stored(_confirmed(to_hubs, sets), "links")
-    rest = stored(_confirmed(_collisions(listed, stars, described), sets), "links")
+    stars = stored(_confirmed(to_hubs, sets, similar_percent), "links")
+    collisions = _collisions(listed, stars, described, matches, similar_percent)
+    rest = stored(_confirmed(collisions, sets, similar_percent), "links")
     components = connected_components(stars.union(rest))
     return (
         members.join(components, F.col("class_id") == F.col("node"), "left")
@@ -149,10 +169,10 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     )
 
 
-def _rare_posts(classes: DataFrame) -> DataFrame:
+def _rare_posts(classes: DataFrame, matches: int) -> DataFrame:
     """Per class, its rarest coordinate-value pairs that another class has too, as ``id, key, shared``.
 
-    A class with fewer than ``MATCHES`` pairs in common with anyone has no link and is not posted.
+    A class with fewer than ``matches`` pairs in common with anyone has no link and is not posted.
     """
     pairs = classes.select("id", F.posexplode("signature").alias("place", "value")).select(
         "id", (F.shiftleft(F.col("place").cast("long"), 32) + F.col("value").cast("long") + F.lit(2**31)).alias("key")
@@ -163,15 +183,15 @@ def _rare_posts(classes: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(F.array_sort(F.collect_list(F.struct("df", "key"))).alias("found"))
         .withColumn("shared", F.size("found"))
-        .where(F.col("shared") >= MATCHES)
+        .where(F.col("shared") >= matches)
         .select(
-            "id", "shared", F.explode(F.expr(f"slice(found, 1, {POSTED} - ({COORDINATES} - shared))")).alias("post")
+            "id", "shared", F.explode(F.expr(f"slice(found, 1, shared - {matches} + 1)")).alias("post")
         )
         .select("id", "shared", F.col("post.key").alias("key"))
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     a = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
@@ -180,12 +200,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         pairs.join(a, "a")
         .join(b, "b")
         .select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).cast("long").alias("total"))
-        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * SIMILAR_PERCENT)
+        .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * similar_percent)
         .select("a", "b")
     )
 
 
-def _collisions(listed: DataFrame, stars: DataFrame, described: DataFrame) -> DataFrame:
+def _collisions(
+    listed: DataFrame, stars: DataFrame, described: DataFrame, matches: int, similar_percent: int
+) -> DataFrame:
     """Pairs within posting lists that agree in enough coordinates and are not yet joined by a hub.
 
     A list of more than ``BLOCK_ROWS`` rows is cut into parts, and each pair of
@@ -210,11 +232,11 @@ def _collisions(listed: DataFrame, stars: DataFrame, described: DataFrame) -> Da
     return (
         spread(rows, "key", "low", "high")
         .sortWithinPartitions("key", "low", "high")
-        .mapInPandas(_merge_lists, "a long, b long")
+        .mapInPandas(partial(_merge_lists, matches=matches, similar_percent=similar_percent), "a long, b long")
     )
 
 
-def _merge_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _merge_lists(frames: Iterator[pd.DataFrame], matches: int, similar_percent: int) -> Iterator[pd.DataFrame]:
     """Merge each run of rows with one ``(key, low, high)``; a run may span batches."""
     rest = None
     for frame in frames:
@@ -224,12 +246,12 @@ def _merge_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cuts = [0, *(np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1).tolist()]
         rest = frame.iloc[cuts[-1] :].reset_index(drop=True)
         if len(cuts) > 1:
-            yield _pairs(frame.iloc[: cuts[-1]], cuts)
+            yield _pairs(frame.iloc[: cuts[-1]], cuts, matches, similar_percent)
     if rest is not None and len(rest):
-        yield _pairs(rest, [0, len(rest)])
+        yield _pairs(rest, [0, len(rest)], matches, similar_percent)
 
 
-def _pairs(frame: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
+def _pairs(frame: pd.DataFrame, cuts: list[int], matches: int, similar_percent: int) -> pd.DataFrame:
     ids, joined, sizes = (frame[c].to_numpy() for c in ("id", "joined", "n_shingles"))
     part, low, high = (frame[c].to_numpy() for c in ("part", "low", "high"))
     place = (frame["key"].to_numpy() >> 32).astype(np.int64)
@@ -243,21 +265,27 @@ def _pairs(frame: pd.DataFrame, cuts: list[int]) -> pd.DataFrame:
         use = (joined[x] != joined[y]) & ((low[x] == high[x]) | (part[x] != part[y]))
         x, y = x[use], y[use]
         for i in range(0, len(x), 1 << 14):
-            out.append(_near(x[i : i + (1 << 14)], y[i : i + (1 << 14)], place[start], posted, signatures, bitmaps, sizes))
+            near = _agreeing(x[i : i + (1 << 14)], y[i : i + (1 << 14)], place[start], posted, signatures, matches)
+            out.append(_close(*near, bitmaps, sizes, similar_percent))
     x, y = (np.concatenate([o[k] for o in out] or [np.zeros(0, np.int64)]) for k in (0, 1))
     return pd.DataFrame({"a": ids[x], "b": ids[y]})
 
 
-def _near(x, y, place, posted, signatures, bitmaps, sizes) -> tuple[np.ndarray, np.ndarray]:
-    """Of the pairs ``x[i], y[i]``, those to confirm in the list of coordinate ``place``."""
+def _agreeing(x, y, place, posted, signatures, matches) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs ``x[i], y[i]``, those that agree in enough coordinates and count in the list of coordinate ``place``."""
     equal = signatures[x] == signatures[y]
-    use = equal.sum(axis=1) >= MATCHES
+    use = equal.sum(axis=1) >= matches
     x, y, equal = x[use], y[use], equal[use]
     # A pair may meet in several lists; it counts in that of its first coordinate.
     both = posted[x] & posted[y]
     earlier = (both[:, None] >> np.arange(place, dtype=np.uint64)) & np.uint64(1)
     use = ~(equal[:, :place] & earlier.astype(bool)).any(axis=1)
+    return x[use], y[use]
+
+
+def _close(x, y, bitmaps, sizes, similar_percent) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs ``x[i], y[i]``, those whose bitmaps don't rule the similarity out."""
     # Bits that differ are no more than elements that differ.
     apart = np.bitwise_count(bitmaps[x] ^ bitmaps[y]).sum(axis=1, dtype=np.int64)
-    use &= apart * (100 + SIMILAR_PERCENT) <= (100 - SIMILAR_PERCENT) * (sizes[x] + sizes[y])
+    use = apart * (100 + similar_percent) <= (100 - similar_percent) * (sizes[x] + sizes[y])
     return x[use], y[use]

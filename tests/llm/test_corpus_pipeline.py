@@ -15,3 +15,13 @@ def test_stages_filter_and_pack(spark, sf_small):
         before = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_one_of_two_texts_with_a_similarity_of_four_fifths_stays(spark):
+    """Of 96 made-up shingles each, the first two texts have 86 in common (0.81) and the last two 84 (0.78)."""
+    texts = [[f"{name}{i}" for i in range(100)] for name in "aabb"]
+    texts[1][90:] = [f"new{i}" for i in range(10)]
+    texts[3][88:] = [f"other{i}" for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2, 3]

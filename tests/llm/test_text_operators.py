@@ -38,14 +38,14 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4)))
 
 
-def expected_groups(texts: list[str | None]) -> list[int]:
+def expected_groups(texts: list[str | None], percent: int = 85) -> list[int]:
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     changed = True
     while changed:
         changed = False
         for i, j in itertools.combinations(range(len(texts)), 2):
             a, b = sets[i], sets[j]
-            if group[i] != group[j] and a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if group[i] != group[j] and a and b and 100 * len(a & b) >= percent * len(a | b):
                 group[i] = group[j] = min(group[i], group[j])
                 changed = True
     return group
@@ -79,6 +79,17 @@ def test_near_duplicates_cut_long_posting_lists(spark, monkeypatch):
     assert [r["component_id"] for r in sorted(rows)] == expected_groups(texts)
 
 
+@pytest.mark.parametrize("percent", [60, 80, 95])
+def test_near_duplicates_from_another_similarity_on(spark, percent):
+    """Each text gets more of its end replaced by made-up words, so that the similarities lie between 0.5 and 1."""
+    texts = []
+    for seed in range(4):
+        base = invented(seed, 104)
+        texts += [" ".join([*base[: 104 - n], *invented(1000 * seed + n, n)]) for n in range(0, 34, 3 + seed)]
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts), similar_percent=percent).collect()
+    assert [r["component_id"] for r in sorted(rows)] == expected_groups(texts, percent) != expected_groups(texts)
+
+
 def test_components_reach_the_smallest_node(spark):
     edges = [(9, 8), (8, 7), (7, 6), (6, 5), (1, 2), (2, 1), (3, 3), (None, 4), (20, 9)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"))
