@@ -17,6 +17,9 @@ from roadfacts.operators.components import connected_components
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TAG = r"(?i)<(?:link|meta)\b[^>]*>"
+_LEADS_ON = r"""(?i)\s(?:rel\s*=\s*(?:["'][^"'>]*\b)?canonical|http-equiv\s*=\s*["']?\s*refresh)\b"""
+_TARGET = r"""(?i)(?:\shref|[\s;,"']url)\s*=\s*["']?\s*([^"'\s>]+)"""
+_BASE = r"""(?i)<base\b[^>]*?\shref\s*=\s*["']?\s*([^"'\s>]+)"""
 
 
 def host(url: Column) -> Column:
@@ -35,14 +38,49 @@ def entry(url: Column) -> Column:
     return F.when(host(url) != "", plain)
 
 
+def _without_dots(place: Column) -> Column:
+    """A path from the host on, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.regexp_replace(place, r"/(\.\.?)$", "/$1/"), "/")
+    taken = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    return F.array_join(taken, "/")
+
+
+def resolved(target: Column, page: Column) -> Column:
+    """The full address that a link on ``page`` leads to; null if it names no host and ``page`` has none."""
+    origin = F.regexp_extract(page, r"(?s)^.*?://[^/?#]*", 0)
+    own = F.when(path(page) == "", "/").otherwise(path(page))
+    place = F.regexp_extract(target, r"^[^?#]*", 0)
+    rest = F.regexp_extract(target, r"[?#].*$", 0)
+    start = F.when(place.startswith("/"), "").otherwise(F.regexp_replace(own, r"[^/]*$", ""))
+    return (
+        F.when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), target)
+        .when(target.rlike(r"(?i)^[a-z][a-z0-9+.-]*:") | (origin == ""), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(origin, r"(?s)^(.*?:)//", 1), target))
+        .when(place == "", F.concat(origin, own, rest))
+        .otherwise(F.concat(origin, _without_dots(F.concat(start, place)), rest))
+    )
+
+
 def declared_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Canonical links and redirects in the markup, as ``source, target`` addresses."""
-    tags = F.expr(f"filter(regexp_extract_all({html_column}, r'{_TAG}', 0), t -> t rlike '(?i)canonical|refresh')")
-    target = F.regexp_extract("tag", r"(?i)(?:href\s*=\s*[\"']?|url\s*=\s*[\"']?)([a-z][a-z0-9+.-]*://[^\"'\s>]+)", 1)
+    """Canonical links and redirects in the markup, as ``source, target`` addresses.
+
+    Targets without scheme or host are completed from the page's ``base`` tag or its own address.
+    """
+    url, html = F.col(url_column), F.col(html_column)
+    tags = F.filter(F.regexp_extract_all(html, F.lit(_TAG), F.lit(0)), lambda tag: tag.rlike(_LEADS_ON))
     return (
-        pages.select(F.col(url_column).alias("source"), F.explode(tags).alias("tag"))
-        .select("source", target.alias("target"))
+        pages.select(url.alias("source"), F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(tags).alias("tag"))
+        .withColumn("base", F.coalesce(resolved(F.col("base"), F.col("source")), "source"))
+        .withColumn("target", F.regexp_extract("tag", _TARGET, 1))
         .where("target != ''")
+        .select("source", resolved(F.col("target"), F.coalesce("base", F.lit(""))).alias("target"))
+        .where("target is not null")
     )
 
 

@@ -74,6 +74,28 @@ def test_links_declared_in_markup(spark):
     assert found == {("http://x.org", "https://a.org/1"), ("http://x.org", "http://b.org/2")}
 
 
+def test_relative_links_are_completed(spark):
+    """Made-up pages; a style sheet that is named like a redirect is no alias."""
+    cases = {
+        "/en/1": "https://x.org/en/1",
+        "//y.org/2?a": "https://y.org/2?a",
+        "3.html": "https://x.org/a/b/3.html",
+        "../4/./5/..": "https://x.org/a/4/",
+        "?page=2": "https://x.org/a/b/c?page=2",
+        "http://z.org/../6": "http://z.org/../6",
+        "mailto:someone": None,
+    }
+    rows = [("https://x.org/a/b/c?q=/d/e", f'<link href="{target}" rel="canonical">') for target in cases]
+    rows += [
+        ("http://x.org", '<meta http-equiv=refresh content="0; url=/en/7"><link rel=stylesheet href=/refresh.css>'),
+        ("http://x.org", '<base href="/deep/"><link rel=canonical href=8>'),
+        ("nowhere", '<link rel=canonical href="/9">'),
+    ]
+    found = url_blocking.declared_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    wanted = [t for t in cases.values() if t] + ["http://x.org/en/7", "http://x.org/deep/8"]
+    assert sorted(r["target"] for r in found) == sorted(wanted)
+
+
 def test_vector_search_recall_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 200)
     rng = np.random.default_rng(5)
