@@ -28,7 +28,7 @@ BRANCHES = 8
 LEAF_SAMPLE = 64
 CALIBRATION_QUERIES = 256
 RECALL = 0.98
-#: Leaves are searched in blocks of about so many vectors.
+#: Leaves are searched in blocks of about so many vectors, for about as many queries at a time.
 BLOCK_ROWS = 4096
 
 
@@ -118,6 +118,28 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def dealt(routed: DataFrame, index: DataFrame, sizes: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors by ``leaf, block, part``, so that no group is large on either side.
+
+    The vectors of a leaf are cut into blocks and the queries that visit it into
+    parts; each block meets each part. ``sizes`` has the number of vectors by leaf.
+    """
+    visits = routed.select("id", "vector", F.explode("leaves").alias("leaf"))
+    asking = {r["leaf"]: r["count"] for r in visits.groupBy("leaf").count().collect()}  # one row per leaf of the tree
+    cuts = [(leaf, -(-n // BLOCK_ROWS), -(-asking[leaf] // BLOCK_ROWS)) for leaf, n in sizes.items() if leaf in asking]
+    cuts = F.broadcast(routed.sparkSession.createDataFrame(cuts, "leaf long, blocks long, parts long"))
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    asked = visits.join(cuts, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    held = index.join(cuts, "leaf").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    return (
+        asked.select("id", "vector", "leaf", every("blocks").alias("block"), "part"),
+        held.select("id", "vector", "leaf", "block", every("parts").alias("part")),
+    )
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, neighbours: int = 10, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -150,29 +172,24 @@ def nearest_neighbours(
 
     index = stored(rows.mapInArrow(place, "id long, vector array<double>, asks boolean, leaf long"), "vectors")
     sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}  # one row per leaf of the tree
-    blocks = {leaf: -(-n // BLOCK_ROWS) for leaf, n in sizes.items()}
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, query in enumerate(_matrix(batch.column("vector")) if batch.num_rows else ()):
-                met = 0
+            for query in _matrix(batch.column("vector")) if batch.num_rows else ():
+                met, leaves = 0, []
                 for visited, leaf in enumerate(shared.value.visit(query)):
                     if visited >= visits and met > neighbours:
                         break
                     met += sizes.get(leaf, 0)
-                    out += [(row, leaf, block) for block in range(blocks.get(leaf, 0))]
-            at, leaf, block = (pa.array(c, pa.int64()) for c in (zip(*out, strict=True) if out else ([], [], [])))
-            columns = [batch.column("id").take(at), batch.column("vector").take(at), leaf, block]
-            yield pa.record_batch(columns, names=["id", "vector", "leaf", "block"])
+                    leaves.append(leaf)
+                out.append(leaves)
+            yield pa.record_batch([*batch.columns, pa.array(out, pa.list_(pa.int64()))], names=["id", "vector", "leaves"])
 
-    asked = spread(index.where("asks").select("id", "vector"), "id").mapInArrow(
-        route, "id long, vector array<double>, leaf long, block long"
-    )
-    parts = spark.createDataFrame(list(blocks.items()), "leaf long, blocks long")
-    held = index.join(F.broadcast(parts), "leaf").select(
-        "id", "vector", "leaf", F.pmod(F.xxhash64("id"), "blocks").alias("block")
+    routed = spread(index.where("asks").select("id", "vector"), "id").mapInArrow(
+        route, "id long, vector array<double>, leaves array<long>"
     )
+    asked, held = dealt(stored(routed, "routes"), index, sizes)
 
     def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(block):
@@ -188,8 +205,8 @@ def nearest_neighbours(
         return pd.concat(found)
 
     found = (
-        asked.groupBy("leaf", "block")
-        .cogroup(held.groupBy("leaf", "block"))
+        asked.groupBy("leaf", "block", "part")
+        .cogroup(held.groupBy("leaf", "block", "part"))
         .applyInPandas(search, "query_id long, id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

@@ -119,6 +119,19 @@ def test_vector_search_recall_against_brute_force(spark, monkeypatch):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_both_sides_of_a_search_are_bounded(spark, monkeypatch):
+    """All vectors lie in one leaf and all ask, yet every query meets every vector once, in small groups."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    index = spark.range(1000).select("id", F.array(F.lit(1.0)).alias("vector"), F.lit(0).cast("long").alias("leaf"))
+    routed = index.select("id", "vector", F.array("leaf").alias("leaves"))
+    asked, held = vector_search.dealt(routed, index, {0: 1000})
+    group = ["leaf", "block", "part"]
+    for side in (asked, held):
+        assert side.groupBy(group).count().agg(F.max("count")).first()[0] < 200
+    met = asked.select(F.col("id").alias("query"), *group).join(held.select("id", *group), group)
+    assert met.count() == met.select("query", "id").distinct().count() == 1000 * 1000
+
+
 def test_vector_search_with_few_rows(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0])], "vec_id long, embedding array<float>")
     rows = vector_search.nearest_neighbours(frame, F.col("vec_id") == 0).orderBy("rank").collect()
