@@ -22,8 +22,6 @@ TABLES = 3
 CELLS = 8
 #: So many digests share a lookup table when a fingerprint holds too many differences.
 GROUP_DIGESTS = 6
-#: Texts with more paragraphs in sum are compared digest by digest instead.
-SKETCHED_DIGESTS = 4096
 PEELING_ROUNDS = 24
 
 _CELL = T.StructType(
@@ -138,6 +136,16 @@ def _apart(pair: Column) -> Column:
     return F.coalesce(*peeled, _one_by_one(pair["a"], pair["b"]))
 
 
+def _summed(a: Column, b: Column, groups: Column, number, use) -> Column:
+    """The sum of ``use`` over groups of the digests of both sides, dealt out by ``number(digest)``."""
+
+    def group(i: Column) -> Column:
+        a_part, b_part = (F.filter(side, lambda d: F.pmod(number(d), groups) == i) for side in (a, b))
+        return _bound(F.struct(a_part.alias("a"), b_part.alias("b")), use)
+
+    return F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), group), F.lit(0), lambda x, y: x + y)
+
+
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Shared paragraphs of two texts over all their paragraphs, from 0 to 1.
 
@@ -145,16 +153,12 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
     the given ones hold too many differences. Two texts without paragraphs are alike.
     """
     total = F.size(a) + F.size(b)
-    groups = F.ceil(total / GROUP_DIGESTS)
-
-    def group(i: Column) -> Column:
-        a_part, b_part = (F.filter(side, lambda d: F.pmod(d, groups) == i) for side in (a, b))
-        return _bound(F.struct(a_part.alias("a"), b_part.alias("b")), _apart)
-
-    larger = F.aggregate(F.transform(F.sequence(F.lit(0), groups - 1), group), F.lit(0), lambda x, y: x + y)
-    apart = F.when(total > SKETCHED_DIGESTS, _one_by_one(a, b)).otherwise(
-        F.coalesce(F.array_size(differing(sketch_a, sketch_b)), larger)
+    # Dealt out in two steps, each digest is looked at as often as twice the root of the number of groups.
+    steps = F.greatest(F.ceil(F.sqrt(total / GROUP_DIGESTS)), F.lit(1))
+    larger = _summed(
+        a, b, steps, lambda d: d, lambda pair: _summed(pair["a"], pair["b"], steps, lambda d: F.shiftright(d, 32), _apart)
     )
+    apart = F.coalesce(F.array_size(differing(sketch_a, sketch_b)), larger)
     return F.when(total == 0, 1.0).otherwise(_bound(apart, lambda d: (total - d).cast("double") / (total + d)))
 
 

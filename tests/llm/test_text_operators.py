@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadfacts.llm import bpe_codec, fingerprints, near_duplicates, packing, text_quality, token_counts, toxicity
@@ -203,6 +204,15 @@ def test_fingerprints_tell_how_many_paragraphs_differ(spark):
     assert fingerprints.compare_with_edits(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_long_texts_are_compared_by_their_sketches(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_one_by_one", lambda a, b: F.lit(None).cast("int"))
+    digests = [F.transform(F.sequence(F.lit(n), F.lit(n + 2999)), lambda i: F.xxhash64(i)) for n in (0, 1000)]
+    sides = spark.range(1).select(digests[0].alias("a"), digests[1].alias("b"))
+    a, b = F.col("a"), F.col("b")
+    found = sides.select(fingerprints.likeness(a, b, fingerprints.sketch(a), fingerprints.sketch(b))).first()[0]
+    assert found == pytest.approx(2000 / 4000)
+
+
 def test_operators_on_empty_tables(spark, vocabularies):
     none = documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
