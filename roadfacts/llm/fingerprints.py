@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadfacts.llm.storage import shuffle_partitions
+
 TABLES = 3
 #: Cells in each of the three tables of a fingerprint.
 CELLS = 8
@@ -162,20 +164,28 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
     return F.when(total == 0, 1.0).otherwise(_bound(apart, lambda d: (total - d).cast("double") / (total + d)))
 
 
+def id_range(rows: DataFrame, id_column: str, ranges: int) -> Column:
+    """The number of the range of ids that a row falls in; ranges ascend and hold about as many rows each."""
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = rows.agg(F.percentile_approx(id_column, shares, 4 * ranges)).first()[0] or []
+    bounds = F.split(F.lit(",".join(map(str, sorted(set(bounds))))), ",").cast("array<bigint>") if bounds else F.array().cast("array<bigint>")
+    # A binary search for the number of bounds below the id; beyond the last bound there is null.
+    strides = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(F.get(bounds, at + stride - 1) < F.col(id_column), at + stride).otherwise(at),
+    )
+
+
 def with_next(rows: DataFrame, id_column: str, value_column: str, next_column: str) -> DataFrame:
     """Add the value of the row with the next smaller id; the smallest id gets that of the largest.
 
     Ids must be integers and not repeat. Rows are dealt out by ranges of ids
-    of equal width, so that neighbours meet; each range also gets a copy of the
-    row that follows it. Uneven ids cost balance and nothing else.
+    with about as many rows each, so that neighbours meet; each range also gets
+    a copy of the row that follows it.
     """
-    spark = rows.sparkSession
-    low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
-    if low is None:
-        return rows.withColumn(next_column, F.col(value_column))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = max(1, -(-(high - low + 1) // ranges))
-    part = F.floor((F.col(id_column) - F.lit(low)) / F.lit(width))
+    part = id_range(rows, id_column, 4 * shuffle_partitions(rows.sparkSession))
     # At most one row for each range: this table stays small whatever the corpus holds.
     firsts = rows.groupBy(part.alias("part")).agg(F.max(id_column).alias("first"))
     order = Window.orderBy(F.col("part").desc())

@@ -213,6 +213,15 @@ def test_long_texts_are_compared_by_their_sketches(spark, monkeypatch):
     assert found == pytest.approx(2000 / 4000)
 
 
+def test_neighbours_meet_in_even_ranges_of_uneven_ids(spark):
+    ids = [*range(-5, 995), 10**15, 2**62, 2**62 + 1]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, value string")
+    sizes = rows.groupBy(fingerprints.id_range(rows, "id", 20)).count().collect()
+    assert len(sizes) >= 15 and max(r["count"] for r in sizes) <= 100
+    found = {r["id"]: r["next"] for r in fingerprints.with_next(rows, "id", "value", "next").collect()}
+    assert found == {i: str(ids[k - 1]) for k, i in enumerate(ids)}
+
+
 def test_operators_on_empty_tables(spark, vocabularies):
     none = documents(spark, ["x"]).limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
