@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from roadfacts.llm import (
     bpe_codec,
+    decontamination,
     fingerprints,
+    hard_negatives,
     near_duplicates,
     packing,
+    target_sampling,
     text_quality,
     token_counts,
     toxicity,
@@ -109,3 +112,33 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document into padded training batches by its number of tokens."""
     counts = token_counts.token_counts(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(counts)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, and in those of which items."""
+    found = decontamination.find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and its positives, among all vectors.
+
+    Every seventh vector first moves to the next of the ten classes, which makes mislabelled rows to mine.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw a twentieth."""
+    drawn = target_sampling.draw(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -85,6 +85,30 @@ class Words:
             lengths = np.minimum(lengths, most)
         return _hash_spans(fold[self.data], self.starts, lengths)
 
+    def lowered(self) -> Words:
+        """The same words with A-Z in lower case."""
+        return Words(LOWER[self.data], self.starts, self.ends, self.bounds)
+
+    def hashes_at(self, index: np.ndarray) -> np.ndarray:
+        """Hashes of the words with these numbers, as they are written, in the shape of ``index``."""
+        starts = self.starts[index].ravel()
+        return _hash_spans(self.data, starts, self.ends[index].ravel() - starts).reshape(index.shape)
+
+    def equal(self, at: np.ndarray, other: Words, other_at: np.ndarray, length: int) -> np.ndarray:
+        """Whether the ``length`` words from each ``at`` on are, byte by byte, those from ``other_at`` on in ``other``."""
+        own, their = at[:, None] + np.arange(length), other_at[:, None] + np.arange(length)
+        lengths = self.ends[own] - self.starts[own]
+        same = (lengths == other.ends[their] - other.starts[their]).all(axis=1)
+        rows = np.flatnonzero(same)
+        if len(rows):
+            lengths = lengths[rows].ravel()
+            place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            a = self.data[place + np.repeat(self.starts[own[rows]].ravel(), lengths)]
+            b = other.data[place + np.repeat(other.starts[their[rows]].ravel(), lengths)]
+            row = np.repeat(np.repeat(rows, length), lengths)
+            same[row[a != b]] = False
+        return same
+
     def shapes(self) -> np.ndarray:
         """A hash of each word's outline: runs of capitals, small letters and digits count as one mark each."""
         marks = _OUTLINE[self.data]
