@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roadfacts.llm import words
 from roadfacts.llm.calibration import DECISION, Scale, fitted_scale
+from roadfacts.llm.labelling import chosen_labels, known_labels, labelled_texts
 
 WORD_SLOTS = 1 << 21
 STEM_SLOTS = 1 << 18
@@ -31,6 +32,8 @@ STEM_BYTES = 7
 DISCOUNT = 0.75
 #: A word counts if it is likelier in toxic texts by this many nats.
 CLEAR = 3.0
+#: The scale is fitted on so many labelled documents at most, chosen by a hash of their ids.
+SCALE_DOCUMENTS = 20_000
 #: Measures are rounded to this for fitting the scale.
 GRAIN = 1e-3
 
@@ -98,11 +101,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> ToxicityModel:
     """Fit both models on every labelled document. ``labels`` has the id column and ``label``, 1 for toxic.
 
-    Null labels and labels without a document are passed over. With documents
-    of one class only, every text gets that class.
+    Only the scale of the scores comes from ``SCALE_DOCUMENTS`` of them. Null
+    labels and labels without a document are passed over. With documents of one
+    class only, every text gets that class.
     """
-    known = labels.where("label is not null").select(F.col(id_column).alias("id"), F.col("label").cast("int"))
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(known, "id")
+    known = known_labels(labels, id_column)
+    texts = labelled_texts(documents, known, id_column, text_column)
     counted = texts.select("text", "label").mapInArrow(_count, "slot long, stem long, ordinary long, toxic long")
     # One row per slot at most: the tables' size bounds what the driver gets.
     rows = counted.groupBy("slot").agg(F.max("stem"), F.sum("ordinary"), F.sum("toxic")).toArrow()
@@ -120,7 +124,8 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
                 columns = [pa.array(np.rint(raw / GRAIN).astype(np.int64)), part.column("label")]
                 yield pa.record_batch(columns, names=["grains", "label"])
 
-    seen = texts.select("text", "label").mapInArrow(measure, "grains long, label int")
+    sample = labelled_texts(documents, chosen_labels(known, SCALE_DOCUMENTS), id_column, text_column)
+    seen = sample.select("text", "label").mapInArrow(measure, "grains long, label int")
     seen = seen.groupBy("grains", "label").agg(F.count(F.lit(1)).alias("n")).toPandas()
     model.scale = fitted_scale(seen["grains"] * GRAIN, seen["label"], seen["n"])
     return model
