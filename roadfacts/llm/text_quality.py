@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from roadfacts.llm import words
 from roadfacts.llm.calibration import DECISION, Scale, fitted_scale
+from roadfacts.llm.labelling import chosen_labels, known_labels, labelled_texts
 
 SLOTS = 1 << 20
 #: The regression is fitted on so many labelled documents at most, chosen by a hash of their ids.
@@ -84,22 +85,28 @@ class QualityModel:
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Train on one partition. Yields the weights, then the log-odds of each text before it was first learned, in slot -1."""
-    seen = []
+    """Train on one partition, whose rows come once for every pass, so that none has to be kept.
+
+    Yields the weights, then the log-odds of each text before it was first learned, in slot -1.
+    """
+    learner, odds, labels = Learner(), [], []
     for batch in batches:
         for part in words.slices(batch, "text"):
-            seen += zip(features(part.column("text")), part.column("label").to_pylist(), strict=True)
-    if not seen:
+            rows = zip(features(part.column("text")), part.column("label").to_pylist(), part.column("turn").to_pylist(), strict=True)
+            for found, label, turn in rows:
+                before = learner.learn(*found, label)
+                if not turn:
+                    odds.append(before)
+                    labels.append(label)
+    if not odds:
         return
-    learner = Learner()
-    odds = np.array([[learner.learn(*x, label) for x, label in seen] for _ in range(PASSES)][0])
     weights = learner.weights()
     slots = np.flatnonzero(weights)
-    later = slice(len(seen) // 4, None)  # the first are judged by a learner that knows nothing yet
-    labels = np.array([label for _, label in seen], np.int32)[later]
-    yield _rows(slots, weights[slots] * len(seen), np.full(len(slots), -1))
-    yield _rows(np.full(len(labels), -1), odds[later], labels)
-    yield _rows(np.array([-2]), np.array([float(len(seen))]), np.array([-1]))
+    later = slice(len(odds) // 4, None)  # the first are judged by a learner that knows nothing yet
+    judged = np.array(labels, np.int32)[later]
+    yield _rows(slots, weights[slots] * len(odds), np.full(len(slots), -1))
+    yield _rows(np.full(len(judged), -1), np.array(odds)[later], judged)
+    yield _rows(np.array([-2]), np.array([float(len(odds))]), np.array([-1]))
 
 
 def _rows(slots: np.ndarray, values: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
@@ -113,20 +120,15 @@ def fit(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text
     Null labels and labels without a document are passed over. With documents
     of one class only, every text gets that class.
     """
-    order = F.xxhash64(F.col("id"))
-    chosen = (
-        labels.where("label is not null")
-        .select(F.col(id_column).alias("id"), F.col("label").cast("int"))
-        .orderBy(order, "id")
-        .limit(TRAINING_DOCUMENTS)
-    )
+    chosen = chosen_labels(known_labels(labels, id_column), TRAINING_DOCUMENTS)
     learners = max(1, chosen.count() // LEARNER_DOCUMENTS)
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
     trained = (
-        texts.withColumn("learner", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(learners)))
+        labelled_texts(documents, chosen, id_column, text_column)
+        .withColumn("learner", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(learners)))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(PASSES - 1))))
         .repartition(learners, "learner")
-        .sortWithinPartitions(order)
-        .select("text", "label")
+        .sortWithinPartitions("turn", F.xxhash64("id"))
+        .select("text", "label", "turn")
         .mapInArrow(_train, "slot long, value double, label int")
         .groupBy("slot", "label", F.when(F.col("slot") == -1, F.col("value")).alias("odds"))
         .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadfacts.llm import bpe_codec, fingerprints, near_duplicates, packing, text_quality, token_counts, toxicity
+from roadfacts.llm import (
+    bpe_codec,
+    fingerprints,
+    labelling,
+    near_duplicates,
+    packing,
+    text_quality,
+    token_counts,
+    toxicity,
+)
 from roadfacts.operators.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two", "Σας Éa don't ''s  x", "a<|endoftext|>b", "word " * 3000, "x" * 5000]
@@ -71,6 +80,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_near_copies_of_one_text_need_no_merging(spark, monkeypatch):
+    """3,000 copies that each differ in one word, and a text that a third of all rows repeats."""
+    base, merged = invented(4, 150), []
+    whole = near_duplicates._unmerged
+
+    def counted(listed, stars):
+        merged.append(whole(listed, stars))
+        return merged[0]
+
+    monkeypatch.setattr(near_duplicates, "_unmerged", counted)
+    texts = [" ".join([*base[: i % 150], f"new{i}", *base[i % 150 + 1 :]]) for i in range(3000)] + ["the same again"] * 1500
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
+    assert merged[0].count() == 0
+    assert {r["component_id"] for r in rows if r["doc_id"] < 3000} == {0}
+    assert {r["component_id"] for r in rows if r["doc_id"] >= 3000} == {3000}
+
+
 def test_near_duplicates_cut_long_posting_lists(spark, monkeypatch):
     """With lists cut to parts of two rows, the same groups come out."""
     monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 2)
@@ -227,3 +253,26 @@ def test_operators_on_empty_tables(spark, vocabularies):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     assert bpe_codec.encode(none, vocabularies[0]).count() == 0
     assert token_counts.token_counts(none, vocabularies[1]).count() == 0
+
+
+@pytest.mark.parametrize("classifier", [toxicity, text_quality])
+def test_many_labels_are_joined_with_the_same_result(spark, monkeypatch, classifier):
+    texts = [" ".join(invented(i, 30) + (["zzbad"] * 3 if i % 4 == 0 else [])) for i in range(60)]
+    docs = documents(spark, texts, extra=False)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, label int")
+    scores = []
+    for most in (1000, 10):
+        monkeypatch.setattr(labelling, "BROADCAST_LABELS", most)
+        rows = classifier.score(docs, classifier.fit(docs, labels)).orderBy("doc_id").collect()
+        scores.append([r["score"] for r in rows])
+    assert scores[0] == pytest.approx(scores[1])
+
+
+def test_codec_forgets_encodings_beyond_its_bound(monkeypatch):
+    codec = bpe_codec.BpeCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [" ".join(invented(i, 40)) for i in range(5)]
+    whole = bpe_codec.TextEncoder(codec).encode(texts)
+    monkeypatch.setattr(bpe_codec, "REMEMBERED_BYTES", 5000)
+    encoder = bpe_codec.TextEncoder(codec)
+    assert [encoder.encode([t])[0] for t in texts] == whole
+    assert len(encoder._runs) < 100
