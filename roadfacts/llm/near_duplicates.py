@@ -42,6 +42,7 @@ MISSED = 5e-6
 SIMILAR_PERCENT = 85
 BITMAP_BITS = 2048
 BLOCK_ROWS = 512
+COPIED = 10_000
 
 _U32 = np.uint32
 _random = np.random.default_rng(20240229)
@@ -136,10 +137,7 @@ def near_duplicate_groups(
         ),
         "shingles",
     )
-    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class_id"))
-    members = stored(
-        described.select("id", "n_shingles", "digest").join(classes, "digest", "left").drop("digest"), "classes"
-    )
+    members = stored(_classes(described), "classes")
     posts = stored(_rare_posts(described.join(members.where("id = class_id").select("id"), "id"), matches), "posts")
     hubs = posts.groupBy("key").agg(
         F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("hub"), F.count(F.lit(1)).alias("listed")
@@ -154,7 +152,7 @@ def near_duplicate_groups(
     )
     to_hubs = listed.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     stars = stored(_confirmed(to_hubs, sets, similar_percent), "links")
-    collisions = _collisions(listed, stars, described, matches, similar_percent)
+    collisions = _collisions(_unmerged(listed, stars), described, matches, similar_percent)
     rest = stored(_confirmed(collisions, sets, similar_percent), "links")
     components = connected_components(stars.union(rest))
     return (
@@ -169,6 +167,24 @@ def near_duplicate_groups(
     )
 
 
+def _classes(described: DataFrame) -> DataFrame:
+    """``id, n_shingles, class_id`` for every document; without shingles there is no class.
+
+    A text that makes up over ``1 / COPIED`` of all documents is looked up where its copies are. Less than ``COPIED``
+    texts are so frequent, whatever the corpus holds, and no task gets all copies of one.
+    """
+    rows = described.select("id", "n_shingles", "digest")
+    classes = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+    classes = stored(classes, "digests")
+    frequent = F.col("copies") > (classes.agg(F.sum("copies")).first()[0] or 0) / COPIED
+    copied = F.broadcast(classes.where(frequent).drop("copies"))
+    return (
+        rows.join(copied, "digest")
+        .union(rows.join(copied, "digest", "left_anti").join(classes.where(~frequent).drop("copies"), "digest", "left"))
+        .drop("digest")
+    )
+
+
 def _rare_posts(classes: DataFrame, matches: int) -> DataFrame:
     """Per class, its rarest coordinate-value pairs that another class has too, as ``id, key, shared``.
 
@@ -205,25 +221,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similar_percent: int) -> DataF
     )
 
 
-def _collisions(
-    listed: DataFrame, stars: DataFrame, described: DataFrame, matches: int, similar_percent: int
-) -> DataFrame:
+def _unmerged(listed: DataFrame, stars: DataFrame) -> DataFrame:
+    """The posting lists whose rows are not all joined by one hub yet, with the hub of each row as ``joined``."""
+    joined = stars.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("joined"))
+    rows = listed.join(joined, "id", "left").withColumn("joined", F.coalesce("joined", "id"))
+    apart = rows.groupBy("key").agg(F.min("joined").alias("least"), F.max("joined").alias("most")).where("least < most")
+    return stored(rows.join(apart.select("key"), "key", "left_semi"), "unmerged")
+
+
+def _collisions(unmerged: DataFrame, described: DataFrame, matches: int, similar_percent: int) -> DataFrame:
     """Pairs within posting lists that agree in enough coordinates and are not yet joined by a hub.
 
     A list of more than ``BLOCK_ROWS`` rows is cut into parts, and each pair of
     parts is merged on its own, so that no task holds a whole list.
     """
-    joined = stars.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("joined"))
-    posted = listed.groupBy("id").agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftright(key, 32) as int))")).alias("posted"))
-    about = (
-        described.select("id", "n_shingles", "signature", "bitmap")
-        .join(posted, "id")
-        .join(joined, "id", "left")
-        .withColumn("joined", F.coalesce("joined", "id"))
+    # A pair counts in the first list where it meets; lists that are left out can't be that one.
+    posted = unmerged.groupBy("id").agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(shiftright(key, 32) as int))")).alias("posted"), F.min("joined").alias("joined")
     )
+    about = described.select("id", "n_shingles", "signature", "bitmap").join(posted, "id")
     parts = F.ceil(F.col("listed") / BLOCK_ROWS).cast("int")
     rows = (
-        listed.withColumn("parts", parts)
+        unmerged.withColumn("parts", parts)
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
         .select("key", "id", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .select("key", "id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
