@@ -21,8 +21,10 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from roadfacts.llm import words
 
-#: Encodings of so many distinct strings are kept for reuse within a task.
-REMEMBERED = 400_000
+#: Encodings are kept for reuse within a task until they take about so many bytes.
+REMEMBERED_BYTES = 120 << 20
+#: What an encoding takes besides its text and ids.
+ENTRY_BYTES = 300
 
 
 def byte_symbols() -> list[str]:
@@ -144,16 +146,18 @@ class TextEncoder:
 
     def __init__(self, codec: BpeCodec):
         self._codec = codec
+        self._forget()
+
+    def _forget(self) -> None:
         self._runs: dict[str, bytes] = {"": b""}
         self._pieces: dict[str | int, bytes] = {}
+        self._held = 0
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed ids of each text. No piece spans blanks, tabs or line breaks, so each run between them is encoded once."""
         split = [(t or "").replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        if len(self._runs) > REMEMBERED:
-            self._runs = {"": b""}
-        if len(self._pieces) > REMEMBERED:
-            self._pieces = {}
+        if self._held > REMEMBERED_BYTES:
+            self._forget()
         new = {run: self._codec.pieces(run) for run in {r for runs in split for r in runs} - self._runs.keys()}
         unknown = list({p for pieces in new.values() for p in pieces if p not in self._pieces})
         self._pieces |= {p: p.to_bytes(4, "little") for p in unknown if isinstance(p, int)}
@@ -161,6 +165,7 @@ class TextEncoder:
         self._pieces.update(zip(unknown, self._codec.merged(unknown), strict=True))
         for run, pieces in new.items():
             self._runs[run] = b"".join(map(self._pieces.__getitem__, pieces))
+            self._held += ENTRY_BYTES + 2 * (len(run) + len(self._runs[run]))
         return [b"".join(map(self._runs.__getitem__, runs)) for runs in split]
 
 
