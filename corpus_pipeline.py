@@ -1,7 +1,13 @@
 """From raw documents to packed training batches, in stages that can be run one by one.
 
 Each stage takes the session, the documents that its predecessor kept and the
-folder of corpus tables; all but the last return documents again.
+folder of corpus tables; all but the last return documents again, with all their
+columns, whatever their names.
+
+Null and empty texts hold nothing toxic; the quality classifier judges them by
+its intercept, and they are nobody's duplicates. Documents without a label are
+judged like all others. Ids must be integers and not repeat. An empty table
+gives no batches.
 """
 
 from __future__ import annotations
@@ -17,18 +23,23 @@ from roadfacts.llm.storage import stored, table
 SIMILAR_PERCENT = 80
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one column, which keeps its own ``score`` or ``predicted`` apart from those of a classifier."""
+    return docs.select(F.struct("*").alias("document"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity models don't reject."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.fit(docs, labels))
-    return scored.where("predicted = 0").select(docs.columns)
+    model = toxicity.fit(docs, labels)
+    return toxicity.score(_whole_rows(docs), model, "document.text").where("predicted = 0").select("document.*")
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    scored = text_quality.score(docs, text_quality.fit(docs, labels))
-    return scored.where("predicted = 1").select(docs.columns)
+    model = text_quality.fit(docs, labels)
+    return text_quality.score(_whole_rows(docs), model, "document.text").where("predicted = 1").select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
