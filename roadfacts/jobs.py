@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from roadfacts.functions import columns as C
 from roadfacts.operators import joins, lookups, quality
-from roadfacts.plans import cluster_sites, curate, deliveries, loads, reports
+from roadfacts.plans import (
+    arrivals,
+    cluster_sites,
+    conditions,
+    curate,
+    deliveries,
+    districts,
+    history,
+    hot_spots,
+    loads,
+    proximity,
+    reports,
+)
 from roadfacts.sources import feed as feedmod
 from roadfacts.sources import parameters
 from roadfacts.sources.schemas import INGEST_COLUMNS
@@ -292,6 +304,41 @@ def accident_cluster_sites(spark: SparkSession, folder: str, distance: int = 50)
     return cluster_sites.cluster_sites(table(spark, folder, "accidents"), distance)
 
 
+def accident_hot_spots(spark: SparkSession, folder: str, size: int = 1000) -> DataFrame:
+    """Grid cells of ``size`` metres with the significance of the accidents in and around them."""
+    return hot_spots.hot_spots(table(spark, folder, "accidents"), size)
+
+
+def recover_missing_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the accidents with recovered district codes; return the rows whose own code is missing or unknown."""
+    a, lists = _inputs(spark, folder, "accidents", "code_lists")
+    filled = districts.filled(districts.with_recovered_districts(a, lists)).select(*a.columns)
+    Warehouse.fresh(spark).overwrite(filled, "accidents_recovered", partitioned=False)
+    columns = ["Accident_Index", districts.AREA, districts.CODE]
+    rows = districts.with_recovered_districts(a.select(*columns), lists)
+    return rows.where("recovered").select(*columns, districts.RECOVERED)
+
+
+def accidents_reported_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of indexes that may be one accident, with the weight of the evidence."""
+    return proximity.reported_twice(table(spark, folder, "accidents"))
+
+
+def earlier_accidents_near_fatal_ones(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest accidents that happened before each fatal one."""
+    return proximity.earlier_nearby(table(spark, folder, "accidents"), k)
+
+
+def condition_combinations_raising_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of conditions with a greater share of serious accidents than any part of them."""
+    return conditions.raising_combinations(table(spark, folder, "accidents"))
+
+
+def severity_odds_by_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each condition by itself raises the odds that an accident is serious."""
+    return conditions.severity_odds(table(spark, folder, "accidents"))
+
+
 # -- data checks ----------------------------------------------------------------
 
 
@@ -491,6 +538,22 @@ def deliveries_superseded_report(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.superseded(table(spark, folder, "feed_lines"))
 
 
+def accident_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of each accident, from the extract and all deliveries, with its period."""
+    a, feed = _inputs(spark, folder, "accidents", "feed_lines")
+    return Warehouse.fresh(spark).overwrite(history.version_history(a, feed), "accident_history", partitioned=False)
+
+
+def delivered_codes_against_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingest day and code column, how far delivered values are from those of the extract."""
+    return arrivals.codes_against_extract(delta_refresh_accidents(spark, folder), table(spark, folder, "accidents"))
+
+
+def recent_accidents_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the accidents reported so far and an estimate that includes those still to come."""
+    return arrivals.recent_estimate(delta_refresh_accidents(spark, folder))
+
+
 def daily_refresh_of_lasting_warehouse(
     spark: SparkSession, folder: str, database: str | None = None, extract_day: dt.date = dt.date(2015, 6, 30)
 ) -> DataFrame:
@@ -507,6 +570,35 @@ def daily_refresh_of_lasting_warehouse(
     return loads.stored_days(wh)
 
 
+def _all_reports(accidents: DataFrame, casualties: DataFrame, curated: DataFrame, lists: DataFrame) -> dict[str, tuple]:
+    """The four published reports, each with the order of its rows."""
+    return {
+        "accidents_by_area": (reports.accidents_by_area(accidents, lists), sinks.accidents_by_area_order()),
+        "peak_casualties_by_severity": (reports.peak_casualties_by_severity(curated), ["Casualty_Severity_Type"]),
+        "peak_casualties_by_road_class": (reports.peak_casualties_by_road_class(curated), ["First_Road_Class_Type"]),
+        "fatalities_by_area": (reports.fatalities_by_area(accidents, casualties, lists), ["Type"]),
+    }
+
+
+def publish_reports_after_daily_refresh(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Refresh the lasting warehouse day by day, curate all it holds, and publish the four reports anew.
+
+    Returns the total of every row of every report, as ``(report, label, total)``.
+    """
+    wh = Warehouse(spark, database) if database else Warehouse.fresh(spark)
+    daily_refresh_of_lasting_warehouse(spark, folder, wh.database)
+    lists = table(spark, folder, "code_lists")
+    a, v, c = (wh.table(entity).drop(*INGEST_COLUMNS) for entity in feedmod.ENTITIES)
+    curated = wh.overwrite(curate.curated_fact(a, v, c, lists), "curated_fact", partitioned=False)
+    totals = {"accidents_by_area": "Accidents", "fatalities_by_area": "TotalFatalities"}
+    parts = []
+    for name, (report, order) in _all_reports(a, c, curated, lists).items():
+        rows = sinks.published(report, name, order)
+        total = F.col(totals.get(name, "Casualty_Total")).cast("long").alias("total")
+        parts.append(rows.select(F.lit(name).alias("report"), F.col(rows.columns[0]).alias("label"), total))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def end_to_end_refresh_and_reports(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Load code lists and extracts, curate, and write the four reports as CSV files.
 
@@ -518,12 +610,7 @@ def end_to_end_refresh_and_reports(spark: SparkSession, folder: str, run_date: d
     loaded = loads.full_refresh(wh, {"accidents": a, "vehicles": v, "casualties": c}, run_date)
     sa, sv, sc = wh.table("accidents"), wh.table("vehicles"), wh.table("casualties")
     curated = wh.overwrite(curate.curated_fact(sa, sv, sc, lists), "curated_fact", run_date)
-    outputs = {
-        "accidents_by_area": (reports.accidents_by_area(sa, lists), sinks.accidents_by_area_order()),
-        "peak_casualties_by_severity": (reports.peak_casualties_by_severity(curated), ["Casualty_Severity_Type"]),
-        "peak_casualties_by_road_class": (reports.peak_casualties_by_road_class(curated), ["First_Road_Class_Type"]),
-        "fatalities_by_area": (reports.fatalities_by_area(sa, sc, lists), ["Type"]),
-    }
+    outputs = _all_reports(sa, sc, curated, lists)
     parts = [
         loaded_lists.select(F.lit("code_list").alias("step"), F.col("table_name").alias("name"), "rows"),
         loaded.select(F.lit("load").alias("step"), F.col("entity").alias("name"), "rows"),
@@ -587,6 +674,15 @@ def stream_latest_accident_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stream_casualties_awaiting_accident(spark: SparkSession, folder: str) -> DataFrame:
+    """Match streamed casualties with their accidents, whichever come first, and show how long each waited."""
+    from roadfacts.streaming import waiting
+
+    wh, checkpoint = _stream_setup(spark, "waiting_casualties")
+    waiting.start_matching(spark, _feed_glob(folder), table(spark, folder, "accidents"), wh, checkpoint)
+    return wh.table(waiting.STATUS).drop("batch")
+
+
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the source tables registered under their names) for
 # the jobs above whose whole result SQL can state.

@@ -52,7 +52,10 @@ def cluster_sites(accidents: DataFrame, distance: int = 50) -> DataFrame:
         rows.groupBy("site", "Accident_Index")
         .agg(F.bool_or("fatal").alias("fatal"))
         .groupBy("site")
-        .agg(F.count("Accident_Index").alias("Accidents"), F.count_if("fatal").alias("Fatal_Accidents"))
+        .agg(
+            F.count("Accident_Index").alias("Accidents"),
+            F.count_if(F.col("fatal") & F.col("Accident_Index").isNotNull()).alias("Fatal_Accidents"),
+        )
         .where("Accidents > 1")
     )
     return counts.join(places, "site").select(

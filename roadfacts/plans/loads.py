@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,6 +124,17 @@ def latest_of_files(deliveries: Iterable[Delivery]) -> list[Delivery]:
     return list({d.file_name: d for d in deliveries}.values())
 
 
+#: With more files than this, only the times of delivery limit what is read of the feed.
+NAMED_FILES = 1000
+
+
+def _reaches(chosen: list[Delivery]) -> Column:
+    """A filter that the scan of the feed itself can use to skip what no chosen delivery has."""
+    times, names = [d.micros for d in chosen], sorted({d.file_name for d in chosen})
+    wanted = F.col("delivered_at").between(*(F.timestamp_micros(F.lit(t)) for t in (min(times), max(times))))
+    return wanted & F.col("file_name").isin(names) if len(names) <= NAMED_FILES else wanted
+
+
 def load_days(wh: Warehouse, feed: DataFrame, entity: str, chosen: list[Delivery]) -> None:
     """Replace the days of the ``chosen`` deliveries of one entity by their records.
 
@@ -135,7 +146,11 @@ def load_days(wh: Warehouse, feed: DataFrame, entity: str, chosen: list[Delivery
     if filled:
         keys = [(d.micros, d.file_name) for d in chosen if d.records]
         wanted = wh.spark.createDataFrame(keys, "micros bigint, file_name string")
-        lines = feed.withColumn("micros", F.unix_micros("delivered_at")).join(wanted, ["micros", "file_name"], "left_semi")
+        lines = (
+            feed.where(_reaches(chosen))
+            .withColumn("micros", F.unix_micros("delivered_at"))
+            .join(wanted, ["micros", "file_name"], "left_semi")
+        )
         wh.replace_days(feedmod.stamped_records(lines, entity), entity, schema)
     for day in sorted({d.day for d in chosen} - filled):
         wh.drop_day(entity, day)

@@ -272,7 +272,9 @@ def area_restatement(extract: DataFrame, merged: DataFrame, code_lists: DataFram
         "Moved_In": "after and known and not before",
         "Moved_Out": "before and not after",
     }
-    return held.groupBy("LocalAuthority").agg(*[F.count_if(F.expr(c)).alias(name) for name, c in measures.items()])
+    # A row without an index keeps its label in the report, but is no accident.
+    known = F.col("Accident_Index").isNotNull()
+    return held.groupBy("LocalAuthority").agg(*[F.count_if(known & F.expr(c)).alias(name) for name, c in measures.items()])
 
 
 def rolling_year_casualties(

@@ -61,6 +61,18 @@ def test_restated_figures(spark):
     }
 
 
+def test_rows_without_an_index_are_no_accidents(spark):
+    """One accident and a fatal row without an index, before and after; then two accidents at a site and such a row."""
+    columns = "Accident_Index string, Local_Authority_District_Code short, Accident_Severity_Code string, Date_Of_Accident string"
+    table = spark.createDataFrame([("a", 1, "3", None), (None, 1, "1", None), (None, 2, "1", None)], columns)
+    lists = [(reports.DISTRICT_LIST, 1, "North"), (reports.DISTRICT_LIST, 2, "South"), (reports.ACCIDENT_SEVERITY_LIST, 1, "Fatal")]
+    found = reports.area_restatement(table, table, spark.createDataFrame(lists, "file_name string, Type_Code short, Type string"))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {"North": (1, 1, 0, 0, 0, 0, 0), "South": (0,) * 7}
+    columns = "Accident_Index string, Location_Easting_OSGR string, Location_Northing_OSGR string, Accident_Severity_Code string"
+    rows = [("a", "1", "1", "3"), ("b", "1", "1", "3"), (None, "1", "1", "1")]
+    assert [tuple(r) for r in cluster_sites(spark.createDataFrame(rows, columns)).collect()] == [(1, 1, 1, 2, 0)]
+
+
 def test_restated_figures_add_up(spark, sf_small):
     rows = jobs.area_figures_restatement(spark, sf_small)
     balance = F.expr("Accidents_Before + New_Accidents + Moved_In - Moved_Out - Accidents_After")
