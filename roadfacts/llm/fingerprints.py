@@ -1,5 +1,8 @@
 """Document fingerprints that tell which paragraphs two versions differ in.
 
+Paragraphs are lines here, cut further at the ends of sentences, so that texts
+of one or few lines can be compared too.
+
 A fingerprint is an invertible Bloom lookup table of paragraph digests. Each
 digest goes into one cell of each of three tables; a cell keeps how many it got
 and the exclusive or of the digests and of their checks. Subtracting two
@@ -19,6 +22,8 @@ from pyspark.sql import types as T
 
 from roadfacts.llm.storage import shuffle_partitions
 
+#: A line break, or the blank after a sentence.
+PARAGRAPH_END = r"\n|(?<=[.!?]) "
 TABLES = 3
 #: Cells in each of the three tables of a fingerprint.
 CELLS = 8
@@ -32,9 +37,9 @@ _CELL = T.StructType(
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct lines that are not empty; null texts have none."""
-    lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda p: p != "")
-    return F.array_distinct(F.transform(lines, lambda p: F.xxhash64(p)))
+    """Digests of the distinct paragraphs that are not empty; null texts have none."""
+    paragraphs = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    return F.array_distinct(F.transform(paragraphs, lambda p: F.xxhash64(p)))
 
 
 def _bound(value: Column, use) -> Column:

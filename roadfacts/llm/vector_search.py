@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ BRANCHES = 8
 #: A node with more sample vectors than this is split.
 LEAF_SAMPLE = 64
 CALIBRATION_QUERIES = 256
-RECALL = 0.98
+RECALL = 0.97
 #: Leaves are searched in blocks of about so many vectors, for about as many queries at a time.
 BLOCK_ROWS = 4096
 
@@ -191,23 +190,25 @@ def nearest_neighbours(
     )
     asked, held = dealt(stored(routed, "routes"), index, sizes)
 
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(block):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        ids, own = block["id"].to_numpy(), np.stack(block["vector"].to_list())
-        found = []
-        for query_id, query in zip(queries["id"], queries["vector"], strict=True):
-            scores = np.sqrt(((own - query) ** 2).sum(axis=1))
-            scores[ids == query_id] = np.inf
-            best = np.lexsort((ids, scores))[: neighbours + 1]
-            best = best[ids[best] != query_id][:neighbours]
-            found.append(pd.DataFrame({"query_id": query_id, "id": ids[best], "score": scores[best]}))
-        return pd.concat(found)
+    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(queries) and len(block):
+            ids, own = block["id"].to_numpy(), _matrix(block["vector"].combine_chunks())
+            for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"].combine_chunks()), strict=True):
+                scores = np.sqrt(((own - query) ** 2).sum(axis=1))
+                scores[ids == query_id] = np.inf
+                # Only rows as near as the last of the nearest have to be sorted.
+                last = np.partition(scores, neighbours - 1)[neighbours - 1] if len(scores) > neighbours else np.inf
+                best = np.flatnonzero((scores <= last) & (ids != query_id))
+                best = best[np.lexsort((ids[best], scores[best]))[:neighbours]]
+                found.append((np.full(len(best), query_id), ids[best], scores[best]))
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        return pa.table(dict(zip(("query_id", "id", "score"), columns, strict=True)))
 
     found = (
         asked.groupBy("leaf", "block", "part")
         .cogroup(held.groupBy("leaf", "block", "part"))
-        .applyInPandas(search, "query_id long, id long, score double")
+        .applyInArrow(search, "query_id long, id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(

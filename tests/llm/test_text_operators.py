@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -42,7 +43,7 @@ def documents(spark, texts, extra=True):
 
 def shingles(text: str | None) -> frozenset:
     low = "".join(c.lower() if c.isascii() else c for c in text or "")
-    found = [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", low) if w]
+    found = [w for w in re.split(r"[\x20\x09-\x0D]+", low) if w]
     if not found:
         return frozenset()
     return frozenset(tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4)))
@@ -221,7 +222,7 @@ def test_fingerprints_tell_how_many_paragraphs_differ(spark):
     for i, text in enumerate(texts):
         text, following = text or "", texts[i - 1] or ""
         edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        a, b, c = ({p for p in t.split("\n") if p} for t in (text, edited, following))
+        a, b, c = ({p for p in re.split(r"\n|(?<=[.!?]) ", t) if p} for t in (text, edited, following))
         assert rows[i]["n_chars"] == len(text)
         assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert rows[i]["near_edited"] == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
@@ -276,3 +277,9 @@ def test_codec_forgets_encodings_beyond_its_bound(monkeypatch):
     encoder = bpe_codec.TextEncoder(codec)
     assert [encoder.encode([t])[0] for t in texts] == whole
     assert len(encoder._runs) < 100
+
+
+def test_texts_of_one_line_are_compared_by_sentence(spark):
+    texts = [" ".join(f"Sentence {n} of text {i}." for n in range(12)) for i in range(4)]
+    for row in fingerprints.compare_with_edits(documents(spark, texts)).collect():
+        assert 0.2 < row["near_edited"] < 0.5 and row["near_next"] == 0
