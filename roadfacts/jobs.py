@@ -660,7 +660,7 @@ def stream_accident_counts_by_district(spark: SparkSession, folder: str) -> Data
 
     wh, checkpoint = _stream_setup(spark, "counts_by_district")
     feed_stream.start_counts_by_district(spark, _feed_glob(folder), wh, checkpoint)
-    return wh.table(feed_stream.COUNTS_TABLE)
+    return wh.table(feed_stream.COUNTS_TABLE).select("delivery_day", "Local_Authority_District_Code", "accidents")
 
 
 def stream_latest_accident_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadfacts.operators.lookups import CodeLists, bounded_broadcast
@@ -22,15 +22,9 @@ from roadfacts.plans import curate
 from roadfacts.plans.loads import delivery_summary, latest_of_files, load_days
 from roadfacts.sources import feed as feedmod
 from roadfacts.sources.schemas import ENTITY_SCHEMAS
-from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite, stored
+from roadfacts.warehouse.tables import BUCKET_KEYS, Warehouse, dynamic_partition_overwrite, key_bucket, stored
 
 CURATED_TABLE = "curated_fact_by_index"
-BUCKETS = 64
-
-
-def index_bucket(index: str = "Accident_Index", buckets: int = BUCKETS) -> Column:
-    """Stable hash bucket of an accident index."""
-    return F.pmod(F.xxhash64(F.col(index)), F.lit(buckets)).cast("int")
 
 
 def _entities(wh: Warehouse, extracts: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -45,15 +39,17 @@ def _entities(wh: Warehouse, extracts: dict[str, DataFrame]) -> dict[str, DataFr
     return out
 
 
-def _curated(entities: dict[str, DataFrame], lists: CodeLists) -> DataFrame:
+def _curated(entities: dict[str, DataFrame], lists: CodeLists, buckets: int) -> DataFrame:
     fact = curate.curated_fact(entities["accidents"], entities["vehicles"], entities["casualties"], lists)
-    return fact.withColumn("index_bucket", index_bucket())
+    return fact.withColumn("index_bucket", key_bucket("Accident_Index", buckets))
 
 
 def build(wh: Warehouse, extracts: dict[str, DataFrame], code_lists: DataFrame) -> DataFrame:
-    """Curate everything once into the bucketed table."""
-    fact = _curated(_entities(wh, extracts), CodeLists(code_lists))
+    """Curate everything once into the bucketed table, with as many buckets as the accidents ask for."""
+    buckets = 1 + extracts["accidents"].count() // BUCKET_KEYS
+    fact = _curated(_entities(wh, extracts), CodeLists(code_lists), buckets)
     fact.write.format(wh.fmt).mode("overwrite").partitionBy("index_bucket").saveAsTable(wh.name(CURATED_TABLE))
+    wh.keep_buckets(CURATED_TABLE, buckets)
     return wh.table(CURATED_TABLE)
 
 
@@ -81,9 +77,10 @@ def apply_day(
 
     # Only the touched accidents' rows go into the joins.
     entities = {e: rows.join(touched, "Accident_Index", "left_semi") for e, rows in _entities(wh, extracts).items()}
-    fresh = _curated(entities, CodeLists(code_lists))
+    number = wh.buckets(CURATED_TABLE)
+    fresh = _curated(entities, CodeLists(code_lists), number)
     current = wh.table(CURATED_TABLE)
-    buckets = touched.select(index_bucket().alias("index_bucket")).distinct()
+    buckets = touched.select(key_bucket("Accident_Index", number).alias("index_bucket")).distinct()
     kept = current.join(F.broadcast(buckets), "index_bucket", "left_semi").join(
         touched, "Accident_Index", "left_anti"
     )

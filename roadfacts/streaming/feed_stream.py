@@ -9,7 +9,8 @@ The feed is read as a file stream of line rows. Three continuous jobs:
   that ran twice lands once, and a rebuilt day is the same however often it is
   rebuilt, so no record is lost or doubled.
 * :func:`start_counts_by_district` keeps running distinct-accident counts per
-  delivery day and district with streaming deduplication and aggregation state.
+  delivery day and district. Each batch lands its accidents by day, and only the
+  days it touched are counted again, so nothing has to be kept in memory.
 * :func:`start_latest_state` keeps the latest delivered version of every
   accident index in the aggregation state and merges each batch's changed
   indexes into a table bucketed by index hash.
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadfacts.functions import columns as C
 from roadfacts.plans.loads import WINNER_ORDER, delivery_summary, latest_of_files, load_days
 from roadfacts.sources import feed as feedmod
-from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite, stored
+from roadfacts.warehouse.tables import BUCKET_KEYS, Warehouse, dynamic_partition_overwrite, key_bucket, stored
 
 FEED_SCHEMA = T.StructType(
     [
@@ -41,8 +42,8 @@ FEED_SCHEMA = T.StructType(
 
 LANDING_TABLE = "feed_landing"
 LATEST_TABLE = "accident_latest"
+COUNTED_TABLE = "accidents_counted"
 COUNTS_TABLE = "accident_counts_by_district"
-STATE_BUCKETS = 64
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -121,15 +122,22 @@ def start_delta_refresh(
 # -- running counts per district -----------------------------------------------
 
 
-def district_counts(records: DataFrame) -> DataFrame:
-    """Streaming plan: distinct accidents per UTC delivery day and district code."""
-    keyed = records.select(
-        C.utc_date("delivered_at").alias("delivery_day"), "Local_Authority_District_Code", "Accident_Index"
-    )
-    deduped = keyed.dropDuplicates(["delivery_day", "Local_Authority_District_Code", "Accident_Index"])
-    return deduped.groupBy("delivery_day", "Local_Authority_District_Code").agg(
-        F.count("Accident_Index").alias("accidents")
-    )
+def count_touched_days(wh: Warehouse):
+    """The ``foreachBatch`` function: land a batch's accidents, then recount the delivery days it touched."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        keys = ["delivery_day", "Local_Authority_District_Code", "Accident_Index"]
+        records = feedmod.read_entity_records(batch, "accidents").withColumn("delivery_day", C.utc_date("delivered_at"))
+        rows = records.select(*keys, F.lit(number).cast("long").alias("batch")).distinct()
+        wh.replace_partitions(rows, COUNTED_TABLE, "delivery_day", "batch")
+        landed = wh.table(COUNTED_TABLE)
+        days = [r[0] for r in landed.where(F.col("batch") == number).select("delivery_day").distinct().collect()]
+        if days:
+            touched = landed.where(F.col("delivery_day").isin(days)).select(*keys).distinct()
+            counts = touched.groupBy(*keys[:2]).agg(F.count("Accident_Index").alias("accidents"))
+            wh.replace_partitions(counts, COUNTS_TABLE, "delivery_day")
+
+    return handle
 
 
 def start_counts_by_district(
@@ -140,25 +148,10 @@ def start_counts_by_district(
     files_per_batch: int | None = None,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Maintain the counts table: each batch writes the updated groups' totals."""
-    records = feedmod.read_entity_records(feed_stream(spark, feed_path, files_per_batch), "accidents")
-    schema = T.StructType(
-        [
-            T.StructField("delivery_day", T.DateType()),
-            T.StructField("Local_Authority_District_Code", T.ShortType()),
-            T.StructField("accidents", T.LongType()),
-        ]
-    )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: the batch is the whole (small) result; replace the table.
-        batch.select(*schema.fieldNames()).write.format(wh.fmt).mode("overwrite").saveAsTable(wh.name(COUNTS_TABLE))
-
-    wh.ensure_table(COUNTS_TABLE, schema, partitioned=False)
+    """Maintain the counts table: each batch replaces the counts of the days it touched, however late its lines are."""
     query = (
-        district_counts(records)
-        .writeStream.outputMode("complete")
-        .foreachBatch(handle)
+        feed_stream(spark, feed_path, files_per_batch)
+        .writeStream.foreachBatch(count_touched_days(wh))
         .option("checkpointLocation", f"{checkpoint}/counts_by_district")
         .trigger(availableNow=True)
         .start()
@@ -180,29 +173,29 @@ def latest_state(records: DataFrame) -> DataFrame:
     return best.select("Accident_Index", *[F.col(f"__w.{c}").alias(c) for c in WINNER_ORDER + payload])
 
 
-def _bucket(key: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(STATE_BUCKETS)).cast("int")
-
+def merge_latest(wh: Warehouse, buckets: int | None = None):
+    """``foreachBatch`` function: replace the changed indexes in their buckets.
 
-def merge_latest(wh: Warehouse):
-    """``foreachBatch`` function: replace the changed indexes in their buckets."""
+    The first batch makes the table, with ``buckets`` or as many as its own size asks for.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", _bucket("Accident_Index"))
+        changed = stored(batch, "latest-batch")  # used several times, and made from the state once
         if not wh.exists(LATEST_TABLE):
-            changed.write.format(wh.fmt).partitionBy("bucket").saveAsTable(wh.name(LATEST_TABLE))
+            number = buckets or 1 + changed.count() // BUCKET_KEYS
+            changed = changed.withColumn("bucket", key_bucket("Accident_Index", number))
+            wh.replace_partitions(changed.limit(0), LATEST_TABLE, "bucket")
+            wh.keep_buckets(LATEST_TABLE, number)
+            wh.replace_partitions(changed, LATEST_TABLE, "bucket")
             return
+        changed = changed.withColumn("bucket", key_bucket("Accident_Index", wh.buckets(LATEST_TABLE)))
         current = wh.table(LATEST_TABLE)
-        buckets = changed.select("bucket").distinct()
-        kept = current.join(F.broadcast(buckets), "bucket", "left_semi").join(
+        touched = changed.select("bucket").distinct()
+        kept = current.join(F.broadcast(touched), "bucket", "left_semi").join(
             changed.select("Accident_Index"), "Accident_Index", "left_anti"
         )
-        merged = kept.unionByName(changed).select(*current.columns)
         # The table is read and rewritten: store the new rows first.
-        merged = stored(merged, "latest-state")
-        # A batch has a session of its own; the setting must hold in the one that writes.
-        with dynamic_partition_overwrite(merged.sparkSession):
-            merged.write.insertInto(wh.name(LATEST_TABLE), overwrite=True)
+        wh.replace_partitions(stored(kept.unionByName(changed), "latest-state"), LATEST_TABLE, "bucket")
 
     return handle
 
@@ -214,13 +207,17 @@ def start_latest_state(
     checkpoint: str,
     files_per_batch: int | None = None,
     wait: bool = True,
+    buckets: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the latest delivered version of every accident index."""
+    """Maintain the latest delivered version of every accident index.
+
+    A stream that starts small and will grow should name its number of ``buckets``.
+    """
     records = feedmod.read_entity_records(feed_stream(spark, feed_path, files_per_batch), "accidents")
     query = (
         latest_state(records)
         .writeStream.outputMode("update")
-        .foreachBatch(merge_latest(wh))
+        .foreachBatch(merge_latest(wh, buckets))
         .option("checkpointLocation", f"{checkpoint}/latest_state")
         .trigger(availableNow=True)
         .start()

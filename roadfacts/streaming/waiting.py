@@ -15,20 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadfacts.sources import feed as feedmod
 from roadfacts.streaming.feed_stream import feed_stream
-from roadfacts.warehouse.tables import Warehouse, dynamic_partition_overwrite
+from roadfacts.warehouse.tables import Warehouse
 
 LANDED, ARRIVED, STATUS = "casualties_landed", "accidents_arrived", "casualty_status"
 _CASUALTY = [*feedmod.FEED_KEY, "Accident_Index", "Vehicle_Reference", "Casualty_Reference"]
 
 
-def _land(wh: Warehouse, table: str, rows: DataFrame) -> None:
-    """Put rows under their batches, replacing what lay there; a new table is made as needed."""
-    if not wh.exists(table):
-        rows.limit(0).write.format(wh.fmt).partitionBy("batch").saveAsTable(wh.name(table))
-    with dynamic_partition_overwrite(rows.sparkSession):
-        rows.select(*wh.table(table).columns).write.insertInto(wh.name(table), overwrite=True)
-
-
 def statuses(casualties: DataFrame, arrived: DataFrame) -> DataFrame:
     """Add ``status`` and ``wait_seconds`` to landed casualties, from all deliveries of accidents so far."""
     first = arrived.groupBy("Accident_Index").agg(F.min("first_at").alias("first_at"))
@@ -50,15 +42,16 @@ def match_batch(wh: Warehouse, extract: DataFrame):
         known = extract.where("Accident_Index is not null").select("Accident_Index", F.lit(True).alias("known")).distinct()
         casualties = feedmod.read_entity_records(batch, "casualties").select(*_CASUALTY).join(known, "Accident_Index", "left")
         mark = F.lit(number).cast("long")
-        _land(wh, LANDED, casualties.withColumns({"known": F.coalesce("known", F.lit(False)), "batch": mark}))
+        wh.replace_partitions(casualties.withColumns({"known": F.coalesce("known", F.lit(False)), "batch": mark}), LANDED, "batch")
         accidents = feedmod.read_entity_records(batch, "accidents").where("Accident_Index is not null")
-        _land(wh, ARRIVED, accidents.groupBy("Accident_Index").agg(F.min("delivered_at").alias("first_at")).withColumn("batch", mark))
+        first = accidents.groupBy("Accident_Index").agg(F.min("delivered_at").alias("first_at"))
+        wh.replace_partitions(first.withColumn("batch", mark), ARRIVED, "batch")
 
         landed, arrived = wh.table(LANDED), wh.table(ARRIVED)
         brought = arrived.where(F.col("batch") == number).select("Accident_Index")
         touched = landed.where("not known").join(brought, "Accident_Index", "left_semi").select("batch").distinct()
         batches = {number, *(r["batch"] for r in touched.collect())}  # one row per batch at most
-        _land(wh, STATUS, statuses(landed.where(F.col("batch").isin(batches)), arrived))
+        wh.replace_partitions(statuses(landed.where(F.col("batch").isin(batches)), arrived), STATUS, "batch")
 
     return handle
 

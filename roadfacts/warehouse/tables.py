@@ -16,7 +16,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A table that is rewritten bucket by bucket has about so many keys in each.
+BUCKET_KEYS = 50_000
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """The bucket of a key, by its hash."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 class Warehouse:
     """The tables of one catalog database.
 
@@ -123,6 +132,23 @@ class Warehouse:
         writer.saveAsTable(self.name(table))
         return self.table(table)
 
+    # -- replacement of other partitions ------------------------------------------
+
+    def replace_partitions(self, rows: DataFrame, table: str, *partitions: str) -> None:
+        """Replace the partitions that ``rows`` has rows for; a new table is made as needed."""
+        if not self.exists(table):
+            rows.limit(0).write.format(self.fmt).partitionBy(*partitions).saveAsTable(self.name(table))
+        # A micro-batch has a session of its own; the setting must hold in the one that writes.
+        with dynamic_partition_overwrite(rows.sparkSession):
+            rows.select(*self.table(table).columns).write.insertInto(self.name(table), overwrite=True)
+
+    def keep_buckets(self, table: str, buckets: int) -> None:
+        """Note with the table in how many buckets its keys are dealt."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('key_buckets' = '{buckets}')")
+
+    def buckets(self, table: str) -> int:
+        return int(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('key_buckets')").first()["value"])
+
     # -- per-day replacement -----------------------------------------------------
 
     def ensure_table(self, table: str, schema: T.StructType, partitioned: bool = True) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadfacts import jobs
@@ -16,6 +17,13 @@ from roadfacts.warehouse import sinks
 from roadfacts.warehouse.tables import Warehouse
 
 
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch):
+    """Many buckets although the tables are small."""
+    monkeypatch.setattr(incremental, "BUCKET_KEYS", 100)
+    monkeypatch.setattr(feed_stream, "BUCKET_KEYS", 10)
+
+
 def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
@@ -103,7 +111,8 @@ def test_streams_over_several_files_with_a_restart(spark, sf_small, tmp_path):
     assert {r[0]: tuple(r[1:]) for r in got} == best and len(got) == len(best)
     once = Warehouse.fresh(spark)
     assert _bag(wh.table("accidents")) == _bag(loads.delta_refresh(once, feed, "accidents"))
-    assert _bag(wh.table(feed_stream.COUNTS_TABLE)) == _bag(jobs.stream_accident_counts_by_district(spark, sf_small))
+    counts = wh.table(feed_stream.COUNTS_TABLE).select("delivery_day", "Local_Authority_District_Code", "accidents")
+    assert _bag(counts) == _bag(jobs.stream_accident_counts_by_district(spark, sf_small))
 
 
 def test_labels_survive_the_csv_report(spark, tmp_path):
@@ -158,4 +167,3 @@ def test_incremental_curation_equals_full_rebuild(spark, sf_small):
         parts[name] = extract.unionByName(feedmod.day_records(day_feed, name).select(*cols))
     want = _bag(curate.curated_fact(parts["accidents"], parts["vehicles"], parts["casualties"], lists))
     assert got == want
-    assert incremental.BUCKETS > 1
