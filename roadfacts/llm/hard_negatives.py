@@ -26,8 +26,8 @@ from roadfacts.llm.storage import stored
 
 #: Candidates in a block, and anchors that meet it in one task.
 BLOCK_ROWS = 4096
-#: Of each list, so many entries are read before the threshold is looked at again.
-STEP = 64
+#: So many entries of each list are read before the threshold is first looked at; after that, twice as many each time.
+STEP = 128
 SCALE = 256
 
 _NO_BOUND = 1 << 62
@@ -50,8 +50,10 @@ class SortedLists:
         seen, scores = barred.copy(), np.zeros(len(self.ids), np.int64)
         found = np.zeros(0, np.int64)
         needed = windows[:, 0].copy()
-        for start in range(0, len(self.ids), STEP):
-            depth = np.arange(start, min(start + STEP, len(self.ids)))
+        start, end = 0, STEP
+        while start < len(self.ids):
+            depth = np.arange(start, min(end, len(self.ids)))
+            start, end = end, 3 * end - 2 * start
             rows = self._rising[np.where(falls, len(self.ids) - 1 - depth[:, None], depth[:, None]), used]
             new = np.zeros(len(seen), bool)
             new[rows] = True
@@ -59,16 +61,17 @@ class SortedLists:
             seen[new] = True
             scores[new] = self.vectors[new] @ anchor
             found = np.concatenate([found, new])
+            known = scores[found]
             for i, (low, high) in enumerate(windows):
-                within = scores[found][(scores[found] >= low) & (scores[found] <= high)]
+                within = known[(known >= low) & (known <= high)]
                 if len(within) >= k:
                     needed[i] = np.partition(within, len(within) - k)[len(within) - k]
             threshold = self.vectors[rows[-1], used] @ anchor[used]
             if threshold < needed.min() or len(found) == len(seen) - barred.sum():
                 break
         out = []
-        for low, high in windows:
-            rows = found[(scores[found] >= low) & (scores[found] <= high)]
+        for (low, high), least in zip(windows, needed, strict=True):
+            rows = found[(scores[found] >= max(low, least)) & (scores[found] <= high)]
             rows = rows[np.lexsort((self.ids[rows], -scores[rows]))[:k]]
             out.append((rows, scores[rows]))
         return out
