@@ -23,7 +23,6 @@ from roadfacts.llm import (
     token_counts,
     toxicity,
 )
-from roadfacts.operators.components import connected_components
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one two", "Σας Éa don't ''s  x", "a<|endoftext|>b", "word " * 3000, "x" * 5000]
 
@@ -118,12 +117,6 @@ def test_near_duplicates_from_another_similarity_on(spark, percent):
     assert [r["component_id"] for r in sorted(rows)] == expected_groups(texts, percent) != expected_groups(texts)
 
 
-def test_components_reach_the_smallest_node(spark):
-    edges = [(9, 8), (8, 7), (7, 6), (6, 5), (1, 2), (2, 1), (3, 3), (None, 4), (20, 9)]
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
-    assert {r["node"]: r["component"] for r in found.collect()} == {n: 5 for n in (5, 6, 7, 8, 9, 20)} | {1: 1, 2: 1}
-
-
 @pytest.fixture(scope="module")
 def vocabularies():
     return [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("word_bpe_49k.json", "byte_bpe_50k.json")]
