@@ -607,6 +607,7 @@ def end_to_end_refresh_and_reports(spark: SparkSession, folder: str, run_date: d
     a, v, c, lists = _inputs(spark, folder, "accidents", "vehicles", "casualties", "code_lists")
     wh = Warehouse.fresh(spark)
     loaded_lists = loads.load_code_list_folder(wh, lists)
+    lists = loads.loaded_code_lists(wh, [r["file_name"] for r in lists.select("file_name").distinct().collect()])
     loaded = loads.full_refresh(wh, {"accidents": a, "vehicles": v, "casualties": c}, run_date)
     sa, sv, sc = wh.table("accidents"), wh.table("vehicles"), wh.table("casualties")
     curated = wh.overwrite(curate.curated_fact(sa, sv, sc, lists), "curated_fact", run_date)

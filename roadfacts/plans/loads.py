@@ -96,6 +96,15 @@ def load_code_list_folder(wh: Warehouse, code_lists: DataFrame) -> DataFrame:
     return out
 
 
+def loaded_code_lists(wh: Warehouse, file_names: list[str]) -> DataFrame:
+    """The lookup tables of these files as one table again, each record with the name of its file."""
+    parts = [
+        wh.table(table).select(F.lit(file_name).alias("file_name"), *CODE_LIST.fieldNames())
+        for file_name, table in code_list_table_names(file_names).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 @dataclass(frozen=True, order=True)
 class Delivery:
     """One delivery of one file; ``micros`` is its time since 1970."""
