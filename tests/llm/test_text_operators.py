@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -262,6 +263,45 @@ def test_many_labels_are_joined_with_the_same_result(spark, monkeypatch, classif
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_toxicity_weights_beyond_the_broadcast_bound(spark, monkeypatch):
+    """Marked texts hold made-up words; some of them only begin like those that the models know."""
+    texts = [" ".join(invented(i, 30) + ([f"zzbadword{i % 8}"] * 3 if i % 4 == 0 else [])) for i in range(80)]
+    docs = documents(spark, [*texts, texts[0], texts[0], None, "", "Zzbadwordly said"]).withColumn("score", F.lit("own"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, label int")
+    model = toxicity.fit(docs, labels)
+    beginning = toxicity._hashes(pa.array(["zzbadwordly"]))[1][0]
+    unknown = spark.createDataFrame([(int(beginning), False, 9.0)], model.weights.schema)
+    model = toxicity.ToxicityModel(model.weights.union(unknown), model.scale)
+    scores = []
+    for most in (10**6, 1):
+        monkeypatch.setattr(toxicity, "BROADCAST_WEIGHTS", most)
+        rows = toxicity.score(docs, model).orderBy("doc_id").collect()
+        assert [r["text"] for r in rows[:80]] == texts
+        scores.append([r["score"] for r in rows])
+    assert scores[0] == pytest.approx(scores[1]) and scores[0][80] == scores[0][0]
+    assert scores[0][84] >= 0.3 > scores[0][82] == scores[0][83] == min(scores[0])
+
+
+def test_toxicity_weights_follow_the_counts(spark):
+    """Likelihoods by hand, for made-up texts: words, distinct words and beginnings of both classes."""
+    texts = ["vile vile vile vile vile good", "good good fine day", "fine day good", "vilest day"]
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (3, 0)], "doc_id long, label int")
+    toxic, ordinary = texts[0].split(), " ".join(texts[1:]).split()
+    every = set(toxic) | set(ordinary)
+
+    def likelihood(word, seen):
+        kinds = len(set(seen))
+        base = 1.5 / (len(every) + 0.5 * (len(every) + 1))
+        share = (max((word in seen) - 0.75, 0) + 0.75 * kinds * base) / kinds
+        return (max(seen.count(word) - 0.75, 0) + 0.75 * kinds * share / 2) / len(seen)
+
+    nats = {w: np.log(likelihood(w, toxic) / likelihood(w, ordinary)) for w in every}
+    expected = sorted(n for w, n in nats.items() if n > toxicity.CLEAR and w in toxic)
+    weights = toxicity.fit(documents(spark, texts), labels).weights
+    found = sorted(r["weight"] for r in weights.where("known and weight > 0").collect())
+    assert expected and found == pytest.approx(expected)
+
+
 def test_codec_forgets_encodings_beyond_its_bound(monkeypatch):
     codec = bpe_codec.BpeCodec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [" ".join(invented(i, 40)) for i in range(5)]
