@@ -167,10 +167,10 @@ def _weights(vocabulary: DataFrame, totals: dict[str, int]) -> DataFrame:
     """``key, known, weight``; a known word that doesn't count is listed only if unknown ones with its beginning do."""
     begun = F.col("ordinary_begun"), F.col("toxic_begun")
     unknown = _favour(F.lit(0), F.lit(0), *begun, totals)
-    weighed = vocabulary.select(
-        "word", "beginning", _favour(F.col("ordinary"), F.col("toxic"), *begun, totals).alias("weight"), unknown.alias("unknown")
-    )
-    listed = weighed.where("weight > 0 or unknown > 0").select(F.col("word").alias("key"), F.lit(True).alias("known"), "weight")
+    known = _favour(F.col("ordinary"), F.col("toxic"), *begun, totals)
+    weighed = vocabulary.select("word", "beginning", known.alias("weight"), unknown.alias("unknown"))
+    listed = weighed.where("weight > 0 or unknown > 0")
+    listed = listed.select(F.col("word").alias("key"), F.lit(True).alias("known"), "weight")
     others = weighed.where("unknown > 0").groupBy("beginning").agg(F.max("unknown"))
     return listed.union(others.select("beginning", F.lit(False), "max(unknown)"))
 
@@ -212,7 +212,8 @@ def score(documents: DataFrame, model: ToxicityModel, text_column: str = "text")
         others = documents.drop("score")
         rows = others.select(F.struct("*").alias("row"), F.sha2(text, 256).alias("digest"))
         measures = _joined_measures(others.select(text.alias("text")), model.weights)
-        scored = rows.join(measures, "digest", "left").select("row.*", scaled(F.coalesce("measure", F.lit(0.0))).alias("score"))
+        measure = F.coalesce("measure", F.lit(0.0))
+        scored = rows.join(measures, "digest", "left").select("row.*", scaled(measure).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= DECISION).cast("int"))
 
 
@@ -246,8 +247,9 @@ def _joined_measures(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """``digest, measure`` of each distinct text, for weights too many to be sent around."""
     known = weights.where("known").select(F.col("key").alias("word"), "weight")
     unknown = weights.where("not known").select(F.col("key").alias("beginning"), F.col("weight").alias("unknown"))
+    own = F.explode(F.arrow_udf(_word_counts, WORD_COUNTS)("text"))
     return (
-        texts.select(F.sha2("text", 256).alias("digest"), F.explode(F.arrow_udf(_word_counts, WORD_COUNTS)("text")).alias("own"))
+        texts.select(F.sha2("text", 256).alias("digest"), own.alias("own"))
         .select("digest", "own.*")
         .distinct()
         .join(known, "word", "left")
