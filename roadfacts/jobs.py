@@ -24,9 +24,11 @@ from roadfacts.plans import (
     curate,
     deliveries,
     districts,
+    facts_by_index,
     history,
     hot_spots,
     loads,
+    period_counts,
     proximity,
     reports,
 )
@@ -195,6 +197,14 @@ def curate_core_facts(
     return stored.select(*curate.CURATED_COLUMNS)
 
 
+def curate_facts_stored_by_index(spark: SparkSession, folder: str, sep: str = ":") -> DataFrame:
+    """Store the extracts by accident index, then curate them without moving their rows again."""
+    a, v, c, lists = _inputs(spark, folder, "accidents", "vehicles", "casualties", "code_lists")
+    wh = Warehouse.fresh(spark)
+    facts_by_index.store(wh, {"accidents": a, "vehicles": v, "casualties": c})
+    return facts_by_index.curate_stored(wh, lists, sep)
+
+
 def accidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents by district label, overall and per year; also written as one CSV file."""
     a, lists = _inputs(spark, folder, "accidents", "code_lists")
@@ -220,6 +230,17 @@ def approx_accidents_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_accidents_by_area(a, lists)
 
 
+def distinct_accidents_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accidents per area in every year and winter, from daily summaries of extract and deliveries."""
+    a, feed, lists = _inputs(spark, folder, "accidents", "feed_lines", "code_lists")
+    wh = Warehouse.fresh(spark)
+    period_counts.add_summaries(wh, a)
+    summaries = period_counts.add_summaries(wh, feedmod.read_entity_records(feed, "accidents"))
+    first, last = summaries.agg(F.min("day"), F.max("day")).first()
+    periods = period_counts.years_and_winters(first, last) if first else []
+    return period_counts.distinct_in_periods(summaries, periods, lists)
+
+
 def fatalities_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """People killed per district label; also written as one CSV file."""
     a, c, lists = _inputs(spark, folder, "accidents", "casualties", "code_lists")

@@ -31,6 +31,17 @@ def valid_name(name: str) -> bool:
     return bool(_NAME.match(name))
 
 
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Give a setting of the session another value, restoring it afterwards."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextlib.contextmanager
 def dynamic_partition_overwrite(spark: SparkSession):
     """Switch the session to dynamic partition overwrite, restoring it afterwards.
@@ -38,13 +49,8 @@ def dynamic_partition_overwrite(spark: SparkSession):
     ``insertInto(..., overwrite=True)`` then replaces only the partitions present
     in the written data. Do not share the session with a concurrent writer.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         yield
-    finally:
-        spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:
