@@ -85,6 +85,17 @@ def test_replay_resumes_after_any_stop(spark, sf_small):
     assert _bag(loads.entity_day_counts(wh)) == _bag(loads.entity_day_counts(once))
 
 
+def test_large_deliveries_are_parsed_by_several_tasks(spark, sf_small, monkeypatch):
+    feed = jobs.table(spark, sf_small, "feed_lines").where("file_name like 'vehicles_2015070%'")
+    whole, dealt = Warehouse.fresh(spark), Warehouse.fresh(spark)
+    loads.delta_refresh(whole, feed, "vehicles")
+    monkeypatch.setattr(loads, "TASK_LINES", 5)
+    loads.delta_refresh(dealt, feed, "vehicles")
+    assert _bag(dealt.table("vehicles")) == _bag(whole.table("vehicles"))
+    days = dealt.table("vehicles").select("IngestDay").distinct().count()
+    assert len(dealt.table("vehicles").inputFiles()) > days
+
+
 def test_runs_never_touch_a_day_twice():
     day = dt.date(2015, 7, 1)
     made = [loads.Delivery(i, f"f{i}", e, day, 1) for i, e in enumerate("abacb")]
