@@ -21,6 +21,10 @@ EVIDENCE = [
 ]
 
 
+#: Cells of a search are so many times as wide as its reach: wider ones need fewer copies of a row, but hold more pairs.
+_CELL_REACHES = 3
+
+
 def placed(accidents: DataFrame, keep: Iterable[Column | str] = ()) -> DataFrame:
     """Distinct ``Accident_Index, x, y, minute`` and ``keep``, without rows that lack an index, a place or a time.
 
@@ -41,6 +45,14 @@ def _beside(cells: dict[str, Column]) -> Column:
     return F.array(*[F.struct(*[(cells[n] + i).alias(n) for n, i in s.items()]) for s in steps])
 
 
+def _in_reach(b: DataFrame, sides: dict[str, int], reaches: dict[str, tuple[int, int]]) -> DataFrame:
+    """Each row of struct ``b`` once for every cell that lies within its reach, down and up, in each of the columns."""
+    for c, side in sides.items():
+        first, last = F.col(f"b.{c}") - reaches[c][0], F.col(f"b.{c}") + reaches[c][1]
+        b = b.select("*", F.explode(F.sequence(F.floor(first / side), F.floor(last / side))).alias(f"cell_{c}"))
+    return b
+
+
 def _squared_metres(a: str, b: str) -> Column:
     east, north = F.col(f"{a}.x") - F.col(f"{b}.x"), F.col(f"{a}.y") - F.col(f"{b}.y")
     return east * east + north * north
@@ -71,21 +83,25 @@ def reported_twice(accidents: DataFrame, metres: int = 2000, hours: int = 24, le
         own = weights.where(F.col("field") == field).select(F.col("value").alias("v"), F.col("weight").alias(f"{field}_weight"))
         rows = rows.join(own, F.col(field).cast("string") == F.col("v"), "left").drop("v")
     rows = stored(rows, "placed")
-    cells = {"cx": F.floor(F.col("x") / metres), "cy": F.floor(F.col("y") / metres), "ct": F.floor(F.col("minute") / (60 * hours))}
-    own, around = F.struct(*[c.alias(n) for n, c in cells.items()]), F.explode(_beside(cells))
-    a = rows.select(F.struct("*").alias("a"), around.alias("cell"))
-    b = rows.select(F.struct("*").alias("b"), own.alias("cell"))
-    apart = F.abs(F.col("a.minute") - F.col("b.minute"))
+    # Of two rows, a is the earlier one. It stays in its cell; b is looked for in the few cells that it reaches back to.
+    minutes = 60 * hours
+    sides = {"x": _CELL_REACHES * metres, "y": _CELL_REACHES * metres, "minute": 2 * minutes}
+    reaches = {"x": (metres, metres), "y": (metres, metres), "minute": (minutes, 0)}
+    a = rows.select(F.struct("*").alias("a"), *[F.floor(F.col(c) / side).alias(f"cell_{c}") for c, side in sides.items()])
+    b = _in_reach(rows.select(F.struct("Accident_Index", "x", "y", "minute", *EVIDENCE).alias("b")), sides, reaches)
+    apart = F.col("b.minute") - F.col("a.minute")
+    ordered = (apart > 0) | ((apart == 0) & (F.col("a.Accident_Index") < F.col("b.Accident_Index")))
+    indexes = F.col("a.Accident_Index"), F.col("b.Accident_Index")
     # A field without a weight holds no value.
     score = reduce(
         Column.__add__,
         [F.when(F.col(f"a.{f}") == F.col(f"b.{f}"), F.coalesce(f"a.{f}_weight", F.lit(0.0))).otherwise(0.0) for f in EVIDENCE],
     )
     return (
-        a.join(b, "cell")
-        .where((F.col("a.Accident_Index") < F.col("b.Accident_Index")) & (apart <= 60 * hours))
+        a.join(b, [f"cell_{c}" for c in sides])
+        .where(ordered & (indexes[0] != indexes[1]) & (apart <= minutes))
         .where(_squared_metres("a", "b") <= metres * metres)
-        .groupBy(F.col("a.Accident_Index").alias("First_Index"), F.col("b.Accident_Index").alias("Second_Index"))
+        .groupBy(F.least(*indexes).alias("First_Index"), F.greatest(*indexes).alias("Second_Index"))
         .agg(
             F.max(score).alias("score"),
             F.sqrt(F.min(_squared_metres("a", "b"))).alias("metres"),

@@ -110,6 +110,12 @@ def test_accidents_reported_twice(spark):
         assert tuple(r[2:]) == pytest.approx(expected[tuple(r[:2])])
 
 
+def test_rows_reach_into_few_cells(spark):
+    rows = spark.range(4000).selectExpr("struct(id * 7919 % 100000 as x, id * 104729 % 100000 as y) as b")
+    copies = proximity._in_reach(rows, {"x": 300, "y": 300}, {"x": (100, 100), "y": (100, 100)})
+    assert 4000 < copies.count() < 3 * 4000
+
+
 def test_nearest_earlier_accidents(spark):
     rows = scattered(3, 160, 40_000) + scattered(4, 60, 400)
     usable = [(r, place(r), moment(r)) for r in rows if place(r) and moment(r)]
