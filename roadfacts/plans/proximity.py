@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -111,17 +112,31 @@ def reported_twice(accidents: DataFrame, metres: int = 2000, hours: int = 24, le
     )
 
 
-def earlier_nearby(accidents: DataFrame, k: int = 5, radius: int = 500) -> DataFrame:
+#: So many times the accidents that are asked for lie in the first circle if they are spread evenly; towns hold many more.
+_FIRST_CIRCLE = 0.5
+
+
+def first_radius(rows: DataFrame, k: int) -> int:
+    """Metres around an accident within which to look for ``k`` others first; far outliers do not widen it."""
+    n, *middle = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(c, [0.05, 0.95]) for c in ("x", "y")]).first()
+    area = math.prod(high - low for low, high in middle) if n else 0
+    return max(math.ceil(math.sqrt(_FIRST_CIRCLE * k * area / max(n, 1) / math.pi)), 1)
+
+
+def earlier_nearby(accidents: DataFrame, k: int = 5, radius: int | None = None) -> DataFrame:
     """Per fatal accident, the ``k`` nearest that happened before it: ``(Accident_Index, rank, Earlier_Accident_Index, metres)``.
 
     The search covers a circle of ``radius`` metres and widens it fourfold for
     the accidents that have too few neighbours yet, so that busy places cost no
-    more than their surroundings. Ties go to the smaller index.
+    more than their surroundings. By default the first circle is the smaller,
+    the denser the accidents lie, so that it holds about as many of them in a
+    large table as in a small one. Ties go to the smaller index.
     """
     rows = stored(placed(accidents, [(code_number("Accident_Severity_Code") == 1).alias("fatal")]), "placed")
     asking = rows.where("fatal")
     edges = rows.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     widest = edges[1] - edges[0] + edges[3] - edges[2] if edges[0] is not None else 0
+    radius = radius or first_radius(rows, k)
     found = []
     while True:
         near = stored(_earlier_within(asking, rows, radius, k), "near")

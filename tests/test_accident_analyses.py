@@ -116,6 +116,13 @@ def test_rows_reach_into_few_cells(spark):
     assert 4000 < copies.count() < 3 * 4000
 
 
+def test_first_circle_shrinks_where_accidents_lie_closer(spark):
+    rows = [spark.range(n).selectExpr("id * 7919 % 99991 as x", "id * 104729 % 99991 as y") for n in (2000, 32_000)]
+    sparse, dense = (proximity.first_radius(r, 5) for r in rows)
+    assert sparse == pytest.approx(4 * dense, rel=0.1)
+    assert proximity.first_radius(rows[0].limit(0), 5) == 1
+
+
 def test_nearest_earlier_accidents(spark):
     rows = scattered(3, 160, 40_000) + scattered(4, 60, 400)
     usable = [(r, place(r), moment(r)) for r in rows if place(r) and moment(r)]
