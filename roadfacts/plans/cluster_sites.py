@@ -19,6 +19,10 @@ from roadfacts.operators.components import connected_components
 from roadfacts.warehouse.tables import stored
 
 
+#: Blocks in which rims are compared are so many times as wide as the distance.
+_BLOCK_REACHES = 4
+
+
 def cluster_sites(accidents: DataFrame, distance: int = 50) -> DataFrame:
     """One row per site with two accidents or more, named by its most western, then most southern location.
 
@@ -35,10 +39,8 @@ def cluster_sites(accidents: DataFrame, distance: int = 50) -> DataFrame:
     rows = rows.groupBy("Accident_Index", "x", "y").agg(F.bool_or("fatal").alias("fatal"))
     rows = stored(rows.withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side)}), "located")
 
-    reach = range(1, math.ceil(distance / side) + 1)
-    beside = [(i, j) for i in reach for j in (*(-j for j in reach), 0, *reach)]
-    above = [(0, j) for j in reach]
-    links = _rim_links(rows, "x", "y", beside, distance).union(_rim_links(rows, "y", "x", above, distance))
+    # Cells in other columns are reached eastwards, those of the same column northwards.
+    links = _rim_links(rows, "x", "y", distance).union(_rim_links(rows, "y", "x", distance, "cx"))
     sites = connected_components(links).withColumnRenamed("node", "cell")
     rows = (
         rows.withColumn("cell", _cell("cx", "cy"))
@@ -72,24 +74,36 @@ def _cell(cx: str, cy: str) -> Column:
     return F.shiftleft(F.col(cx), 32) + F.col(cy) + F.lit(2**31)
 
 
-def _rim_links(
-    rows: DataFrame, along: str, across: str, offsets: list[tuple[int, int]], distance: int
-) -> DataFrame:
-    """Pairs ``a, b`` of cells that come near, where ``b`` lies at one of ``offsets`` from ``a``, further ``along``."""
-    lines = rows.groupBy("cx", "cy", across)
-    shift = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in offsets]))
-    near = (
-        lines.agg(F.max(along).alias("last"))
-        .select(_cell("cx", "cy").alias("a"), "cx", "cy", "last", F.col(across).alias("line"), shift.alias("shift"))
-        .select("a", "last", "line", (F.col("cx") + F.col("shift.i")).alias("cx"), (F.col("cy") + F.col("shift.j")).alias("cy"))
-    )
-    far = lines.agg(F.min(along).alias("first")).select(
-        _cell("cx", "cy").alias("b"), "cx", "cy", "first", F.col(across).alias("other")
+def _in_reach(rims: DataFrame, distance: int) -> DataFrame:
+    """Each rim once for every block that lies within ``distance`` ahead of its ``last`` location or beside its ``line``."""
+    block = _BLOCK_REACHES * distance
+    for name, first, reach in (("block_along", F.col("last"), distance), ("block_across", F.col("line") - distance, 2 * distance)):
+        rims = rims.select("*", F.explode(F.sequence(F.floor(first / block), F.floor((first + reach) / block))).alias(name))
+    return rims
+
+
+def _rim_links(rows: DataFrame, along: str, across: str, distance: int, *same: str) -> DataFrame:
+    """Pairs ``a, b`` of cells that come near, where ``b`` lies further ``along`` and is equal in ``same``.
+
+    Rims meet in blocks much wider than ``distance``, so that few of them reach into a second block.
+    """
+    block = _BLOCK_REACHES * distance
+    rims = rows.groupBy("cx", "cy", across).agg(F.min(along).alias("first"), F.max(along).alias("last"))
+    near = rims.select(_cell("cx", "cy").alias("a"), F.col(f"c{along}").alias("own"), "last", F.col(across).alias("line"), *same)
+    far = rims.select(
+        _cell("cx", "cy").alias("b"),
+        F.col(f"c{along}").alias("further"),
+        "first",
+        F.col(across).alias("other"),
+        *same,
+        F.floor(F.col("first") / block).alias("block_along"),
+        F.floor(F.col(across) / block).alias("block_across"),
     )
     ahead, aside = F.col("first") - F.col("last"), F.col("other") - F.col("line")
     return (
-        near.join(far, ["cx", "cy"])
-        .where(ahead * ahead + aside * aside <= distance * distance)
+        _in_reach(near, distance)
+        .join(far, ["block_along", "block_across", *same])
+        .where((F.col("further") > F.col("own")) & (ahead * ahead + aside * aside <= distance * distance))
         .select("a", "b")
         .distinct()
     )

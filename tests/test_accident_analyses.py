@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from roadfacts.plans import arrivals, conditions, districts, history, hot_spots, proximity
+from roadfacts.plans import arrivals, cluster_sites, conditions, districts, history, hot_spots, proximity
 from roadfacts.plans.reports import DISTRICT_LIST
 from roadfacts.sources.schemas import ACCIDENTS, with_ingest
 
@@ -114,6 +114,8 @@ def test_rows_reach_into_few_cells(spark):
     rows = spark.range(4000).selectExpr("struct(id * 7919 % 100000 as x, id * 104729 % 100000 as y) as b")
     copies = proximity._in_reach(rows, {"x": 300, "y": 300}, {"x": (100, 100), "y": (100, 100)})
     assert 4000 < copies.count() < 3 * 4000
+    rims = spark.range(4000).selectExpr("id * 7919 % 100000 as last", "id * 104729 % 100000 as line")
+    assert 4000 < cluster_sites._in_reach(rims, 50).count() < 2 * 4000
 
 
 def test_first_circle_shrinks_where_accidents_lie_closer(spark):
