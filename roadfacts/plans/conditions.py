@@ -50,6 +50,21 @@ def _named(mask: Column | None = None) -> Column:
     return F.concat_ws(", ", *(parts if mask is None else [F.when(_has(mask, i), p) for i, p in enumerate(parts)]))
 
 
+def value_counts(versions: DataFrame) -> DataFrame:
+    """``(name, value, n)``: how many accidents have each value of each condition in any of their ``versions``.
+
+    Each accident is one row, so its values are made distinct there and tasks hold no more than the counts.
+    """
+    held = F.transform("versions", lambda v: F.array(*[F.struct(F.lit(c).alias("name"), v[c].alias("value")) for c in CONDITIONS]))
+    return (
+        versions.select(F.explode(F.array_distinct(F.flatten(held))).alias("held"))
+        .select("held.*")
+        .where("value is not null")
+        .groupBy("name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def raising_combinations(accidents: DataFrame, least_percent: int = 1) -> DataFrame:
     """Combinations of conditions whose accidents are more often serious than those of any part of the combination.
 
@@ -61,22 +76,19 @@ def raising_combinations(accidents: DataFrame, least_percent: int = 1) -> DataFr
     codes = [F.when(F.col(c) != -1, F.col(c)).cast("int").alias(c) for c in CONDITIONS]
     serious = F.coalesce(code_number("Accident_Severity_Code").isin(1, 2), F.lit(False))
     rows = accidents.where("Accident_Index is not null").select("Accident_Index", *codes, serious.alias("serious"))
-    per_accident = rows.groupBy("Accident_Index").agg(F.bool_or("serious").alias("serious"))
-    total, all_serious = per_accident.agg(F.count(F.lit(1)), F.count_if("serious")).first()
+    whole = F.struct(*CONDITIONS, "serious")
+    versions = stored(rows.groupBy("Accident_Index").agg(F.collect_set(whole).alias("versions")), "versions")
+    any_serious = F.exists("versions", lambda v: v["serious"])
+    total, all_serious = versions.agg(F.count(F.lit(1)), F.count_if(any_serious)).first()
     frequent = F.col("n") * 100 >= least_percent * total
-    values = (
-        rows.unpivot(["Accident_Index"], CONDITIONS, "name", "value")
-        .where("value is not null")
-        .groupBy("name", "value")
-        .agg(F.count_distinct("Accident_Index").alias("n"))
-        .where(frequent)
-        .collect()  # at most 100 / least_percent accidents' worth of values for each condition
-    )
+    # At most 100 / least_percent accidents' worth of values for each condition.
+    values = value_counts(versions).where(frequent).collect()
     kept = {c: [v["value"] for v in values if v["name"] == c] for c in CONDITIONS}
-    rows = rows.select("Accident_Index", *[F.when(F.col(c).isin(kept[c]), F.col(c)).alias(c) for c in CONDITIONS], "serious")
 
-    whole = F.struct(*CONDITIONS, "serious")
-    versions = stored(rows.groupBy("Accident_Index").agg(F.collect_set(whole).alias("versions")), "versions")
+    def without_rare(v: Column) -> Column:
+        return F.struct(*[F.when(v[c].isin(kept[c]), v[c]).alias(c) for c in CONDITIONS], v["serious"].alias("serious"))
+
+    versions = versions.select("Accident_Index", F.array_distinct(F.transform("versions", without_rare)).alias("versions"))
     alike = versions.where("size(versions) = 1").groupBy(F.col("versions")[0].alias("v")).agg(F.count(F.lit(1)).alias("n"))
     # An accident with several rows counts once for a combination, whichever of them have it.
     mixed = versions.where("size(versions) > 1").select("Accident_Index", F.explode("versions").alias("v"))

@@ -145,6 +145,15 @@ def test_nearest_earlier_accidents(spark):
     assert proximity.earlier_nearby(accidents(spark, [])).count() == 0
 
 
+def test_values_are_counted_once_per_accident_without_a_row_for_each(spark):
+    fields = ", ".join(f"{c} int" for c in conditions.CONDITIONS)
+    rows = [("a", [(3, *[None] * 7), (3, 6, *[None] * 6)]), ("b", [(3, *[None] * 7)])]
+    counts = conditions.value_counts(spark.createDataFrame(rows, f"Accident_Index string, versions array<struct<{fields}>>"))
+    assert {tuple(r) for r in counts.collect()} == {("First_Road_Class_Code", 3, 2), ("Road_Type_Code", 6, 1)}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(name" in plan and "hashpartitioning(Accident_Index" not in plan
+
+
 def test_combinations_that_raise_severity(spark):
     rows = scattered(5, 300, 10)
     for i, r in enumerate(rows):  # dark fast roads are the worst, and narrow ones among them worse still
